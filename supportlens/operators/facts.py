@@ -17,6 +17,7 @@ from ..functions.durations import valid_micros
 from ..sources.tables import Tables
 from .adjustments import adjustment_totals, dedup_adjustments
 from .events import event_rollup, labor_units
+from .joins import left_join_nullable_key
 from .tickets import repeat_contact_flags
 
 TRIP_CONTEXT = ["city", "ride_type", "trip_status", "fare_amount", "distance_km"]
@@ -26,19 +27,12 @@ _ZERO_MONEY = F.lit(0).cast("decimal(10,2)")
 def with_trip_context(tickets: DataFrame, trips: DataFrame, columns=TRIP_CONTEXT) -> DataFrame:
     """Tickets with the columns of the trip their ``trip_id`` names, plus ``trip_matched``.
 
-    Tickets with a null ``trip_id`` skip the join and are appended with null
-    trip columns, so a mass of trip-less tickets never piles into the one
-    shuffle partition that the null key hashes to.
+    Tickets with a null ``trip_id`` match nothing; the join spreads them over
+    all partitions instead of hashing them into one.
     """
     right = trips.select("trip_id", *columns, F.lit(True).alias("trip_matched"))
-    keyed = tickets.where(F.col("trip_id").isNotNull()).join(right, "trip_id", "left")
-    keyed = keyed.withColumn("trip_matched", F.coalesce("trip_matched", F.lit(False)))
-    unkeyed = tickets.where(F.col("trip_id").isNull()).select(
-        "*",
-        *[F.lit(None).cast(trips.schema[c].dataType).alias(c) for c in columns],
-        F.lit(False).alias("trip_matched"),
-    )
-    return keyed.unionByName(unkeyed)
+    joined = left_join_nullable_key(tickets, right, "trip_id")
+    return joined.withColumn("trip_matched", F.coalesce("trip_matched", F.lit(False)))
 
 
 def ticket_facts(

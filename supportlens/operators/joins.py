@@ -19,3 +19,31 @@ def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def left_join_nullable_key(
+    left: DataFrame, right: DataFrame, key: str, right_key: str | None = None
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on one nullable key, with null keys spread out.
+
+    A null key never matches, but a plain shuffle join still hashes every
+    null-key row into one partition; when most rows lack the key (first
+    contacts have no parent, for one) that task holds most of the data.
+    Here the join runs on (key is null, key or a per-row salt): null-key rows
+    carry ``True`` in the first part, so they still match nothing, while the
+    salt spreads them evenly.  ``right`` must carry the key once per row it
+    should match; its key column is dropped from the output.
+    """
+    right_key = right_key or key
+    lk = left.withColumns(
+        {
+            "__key_missing": F.col(key).isNull(),
+            "__key": F.coalesce(
+                F.col(key).cast("string"), F.monotonically_increasing_id().cast("string")
+            ),
+        }
+    )
+    rk = right.withColumns(
+        {"__key_missing": F.lit(False), "__key": F.col(right_key).cast("string")}
+    ).drop(right_key)
+    return lk.join(rk, ["__key_missing", "__key"], "left").drop("__key_missing", "__key")
