@@ -14,4 +14,4 @@ _MASK_53 = (1 << 53) - 1
 def seeded_uniform(seed: int, *keys: Column) -> Column:
     """A uniform double in [0, 1) drawn from ``xxhash64(seed, keys...)``."""
     h = F.xxhash64(F.lit(int(seed)), *keys)
-    return F.bitwise_and(h, F.lit(_MASK_53)).cast("double") / F.lit(float(1 << 53))
+    return h.bitwiseAND(F.lit(_MASK_53)).cast("double") / F.lit(float(1 << 53))

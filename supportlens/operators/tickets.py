@@ -46,10 +46,15 @@ def repeat_contact_flags(tickets: DataFrame, days: int = REPEAT_WINDOW_DAYS) ->
     )
 
 
-def with_repeat_flags(tickets: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
-    """``tickets`` with both repeat flags (0 when the ticket has no child)."""
-    flags = repeat_contact_flags(tickets, days)
-    return tickets.join(flags, "ticket_id", "left").fillna(
+def with_repeat_flags(
+    rows: DataFrame, days: int = REPEAT_WINDOW_DAYS, tickets: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` (keyed by ticket_id) with both repeat flags, 0 when the ticket has no child.
+
+    Children are looked up in ``tickets`` (default: ``rows`` themselves).
+    """
+    flags = repeat_contact_flags(rows if tickets is None else tickets, days)
+    return rows.join(flags, "ticket_id", "left").fillna(
         0, subset=["had_repeat_window", "had_repeat_linked"]
     )
 
