@@ -21,7 +21,8 @@ from .joins import left_join_nullable_key
 from .tickets import repeat_contact_flags
 
 TRIP_CONTEXT = ["city", "ride_type", "trip_status", "fare_amount", "distance_km"]
-_ZERO_MONEY = F.lit(0).cast("decimal(10,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(10,2)")
 
 
 def with_trip_context(tickets: DataFrame, trips: DataFrame, columns=TRIP_CONTEXT) -> DataFrame:
@@ -73,7 +74,7 @@ def ticket_facts(
         base = base.join(rolled, "ticket_id", "left").withColumns(
             {
                 "total_handling_minutes": F.coalesce(
-                    "total_handling_minutes", _ZERO_MONEY
+                    "total_handling_minutes", _zero_money()
                 ).cast("decimal(20,2)"),
                 "was_escalated": F.coalesce("was_escalated", F.lit(0)),
             }
@@ -90,7 +91,7 @@ def ticket_facts(
         totals = adjustment_totals(dedup_adjustments(t.financial_adjustments))
         base = base.join(totals.where(F.col("ticket_id").isNotNull()), "ticket_id", "left")
         base = base.withColumns(
-            {c: F.coalesce(c, _ZERO_MONEY) for c in ["refund_amount", "appeasement_amount", "all_types_amount"]}
+            {c: F.coalesce(c, _zero_money()) for c in ["refund_amount", "appeasement_amount", "all_types_amount"]}
         )
     if repeats:
         flags = repeat_contact_flags(all_tickets)
