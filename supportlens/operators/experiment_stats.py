@@ -247,40 +247,42 @@ def bootstrap_mean_diff(
     seed: int = 42,
     alpha: float = 0.05,
     arm: str = ARM,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Percentile interval of treatment − control mean differences under resampling.
 
     A Poisson bootstrap: in each replicate every row is drawn Poisson(1)
     times, the distributed equivalent of resampling each arm with
-    replacement.  Rows with equal (arm, value) are exchangeable, so they are
-    first collapsed to one row with a copy count k, whose draw is the sum of
-    k Poisson(1) draws.  Each draw hashes (seed, replicate, arm, value, copy),
-    so results do not depend on partitioning.  Replicates then aggregate
-    map-side to two rows each; replicates where an arm draws nothing are
-    dropped.
+    replacement.  Each draw hashes (seed, replicate, arm, value, copy number),
+    where the copy number tells apart rows with equal (arm, value); so
+    results do not depend on partitioning.  The rows are spread over
+    ``partitions`` tasks (default: the shuffle partitions) before each is
+    expanded into its replicates, and replicates aggregate map-side to two
+    rows each.  Replicates where an arm draws nothing are dropped.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = two_arm_rows(df, arm).where(F.col(metric).isNotNull())
-    values = rows.groupBy("__t", F.col(metric).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("k")
+    copies = (
+        rows.groupBy("__t", F.col(metric).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("k"))
+        .select("__t", "v", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("copy"))
+        .repartition(parts)
     )
-    reps = values.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-
-    def draw(j: Column) -> Column:
-        return poisson1(seeded_uniform(seed, F.col("rep"), F.col("__t"), F.col("v"), j))
-
-    weight = F.when(F.col("k") == 1, draw(F.lit(1))).otherwise(
-        F.aggregate(F.sequence(F.lit(1), F.col("k")), F.lit(0), lambda acc, j: acc + draw(j))
+    reps = copies.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    # The draw is its own column: the Poisson step compares it with many
+    # thresholds and must not recompute the hash for each.
+    reps = reps.withColumn("u", seeded_uniform(seed, F.col("rep"), F.col("__t"), F.col("v"), F.col("copy")))
+    weight = poisson1(F.col("u"))
+    # The weight is referenced exactly twice below, so Catalyst keeps it in one
+    # projection instead of inlining the long expression into every use.
+    weighted = reps.withColumn("w", weight)
+    per_arm = weighted.groupBy("rep", "__t").agg(
+        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("v")).alias("swv")
     )
-    weighted = reps.withColumn("w", weight).where(F.col("w") > 0)
-    per_rep = weighted.groupBy("rep").agg(
-        *[
-            F.sum(F.when(F.col("__t") == k, F.col("w"))).alias(f"w{k}")
-            for k in (0, 1)
-        ],
-        *[
-            F.sum(F.when(F.col("__t") == k, F.col("w") * F.col("v"))).alias(f"s{k}")
-            for k in (0, 1)
-        ],
+    per_rep = per_arm.groupBy("rep").agg(
+        *[F.sum(F.when(F.col("__t") == k, F.col("sw"))).alias(f"w{k}") for k in (0, 1)],
+        *[F.sum(F.when(F.col("__t") == k, F.col("swv"))).alias(f"s{k}") for k in (0, 1)],
     ).where((F.col("w0") > 0) & (F.col("w1") > 0))
     diffs = per_rep.select((F.col("s1") / F.col("w1") - F.col("s0") / F.col("w0")).alias("d"))
     interval = diffs.agg(
