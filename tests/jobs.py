@@ -6,7 +6,7 @@ import importlib
 
 PLAN_MODULES = [
     "blocks", "breakdowns", "cost_kpis", "experiment", "marts", "profile", "quality",
-    "scorecard", "support_kpis",
+    "scorecard", "support_kpis", "trends",
 ]
 
 

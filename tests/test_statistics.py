@@ -185,3 +185,12 @@ def test_tests_by_city_equal_tests_on_each_city_alone(spark, sf001):
     assert by_city[(city, "csat")]["p_value"] == pytest.approx(z["csat"]["p_value"], rel=1e-9)
     assert by_city[(city, "cost_per_ticket")]["p_value"] == pytest.approx(w["total_support_cost"]["p_value"], rel=1e-9)
     assert by_city[(city, "escalation")]["n0"] == z["escalation"]["n0"]
+
+
+def test_cost_growth_split_adds_up(spark, sf001):
+    from supportlens.plans import trends
+
+    rows = trends.cost_growth_decomposition(load_tables(spark, sf001)).collect()
+    assert rows
+    for r in rows:
+        assert r["volume_effect"] + r["rate_effect"] == pytest.approx(r["cost_change"], abs=0.011)
