@@ -277,17 +277,29 @@ def offending_rows(t: Tables, frame: str, checks: list[str] | None = None) -> Da
 
 
 def data_quality_audit(t: Tables) -> DataFrame:
-    """Run every rule, publish the summary and each frame's offending rows as tables.
+    """Run every rule, publish each frame's offending rows and the summary as tables.
 
-    Tables: ``dq_summary`` and ``dq_offending_<table>`` (partitioned by
-    check_name), plus ``dq_duplicate_key_values``.  Dirty rows are reported,
-    never removed.  Returns the published summary.
+    Tables: ``dq_offending_<table>`` (partitioned by check_name),
+    ``dq_duplicate_key_values`` and ``dq_summary``.  Each frame is scanned
+    once: its offending rows are written, and the summary counts them per
+    check from the written tables; checks with nothing to report get 0.
+    Dirty rows are reported, never removed.  Returns the published summary.
     """
-    frames = sorted({r.frame for r in RULES})
-    for frame in frames:
-        publish_table(offending_rows(t, frame), f"dq_offending_{frame}", partition_by=["check_name"])
+    spark = t.spark
+    counted = []
+    for frame in sorted({r.frame for r in RULES}):
+        written = publish_table(offending_rows(t, frame), f"dq_offending_{frame}", partition_by=["check_name"])
+        counted.append(written.groupBy("check_name").agg(F.count(F.lit(1)).alias("found")))
     publish_table(duplicate_keys(t), "dq_duplicate_key_values")
-    return publish_table(audit_counts(t), "dq_summary")
+    found = counted[0]
+    for c in counted[1:]:
+        found = found.unionByName(c)
+    names = spark.createDataFrame([(r.name,) for r in RULES], "check_name string")
+    rule_counts = names.join(found, "check_name", "left").select(
+        "check_name", F.coalesce("found", F.lit(0)).cast("long").alias("issue_count")
+    )
+    summary = duplicate_counts(t).unionByName(rule_counts)
+    return publish_table(summary, "dq_summary")
 
 
 # ---------------------------------------------------------------- single checks
