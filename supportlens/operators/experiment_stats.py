@@ -248,6 +248,7 @@ def bootstrap_mean_diff(
     alpha: float = 0.05,
     arm: str = ARM,
     partitions: int | None = None,
+    max_units: int = 200_000,
 ) -> DataFrame:
     """Percentile interval of treatment − control mean differences under resampling.
 
@@ -259,6 +260,12 @@ def bootstrap_mean_diff(
     ``partitions`` tasks (default: the shuffle partitions) before each is
     expanded into its replicates, and replicates aggregate map-side to two
     rows each.  Replicates where an arm draws nothing are dropped.
+
+    The work is rows × replicates.  When an arm has more than ``max_units``
+    rows, its rows are first summed into ``max_units`` hash buckets and the
+    buckets are resampled instead (each bucket a random cluster of rows, the
+    mean a ratio of resampled sums), which keeps the work at
+    ``max_units`` × replicates however large the arm.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -267,18 +274,27 @@ def bootstrap_mean_diff(
         rows.groupBy("__t", F.col(metric).cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("k"))
         .select("__t", "v", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("copy"))
-        .repartition(parts)
     )
-    reps = copies.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    largest = rows.groupBy("__t").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_units:
+        bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("v"), F.col("copy")), F.lit(max_units))
+        units = copies.groupBy("__t", bucket.alias("unit")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")
+        )
+    else:
+        units = copies.select("__t", F.col("copy").alias("unit"), F.lit(1).alias("n"), F.col("v").alias("total"))
+        units = units.withColumn("unit", F.xxhash64(F.col("total"), F.col("unit")))
+    units = units.repartition(parts)
+    reps = units.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     # The draw is its own column: the Poisson step compares it with many
     # thresholds and must not recompute the hash for each.
-    reps = reps.withColumn("u", seeded_uniform(seed, F.col("rep"), F.col("__t"), F.col("v"), F.col("copy")))
+    reps = reps.withColumn("u", seeded_uniform(seed, F.col("rep"), F.col("__t"), F.col("unit")))
     weight = poisson1(F.col("u"))
     # The weight is referenced exactly twice below, so Catalyst keeps it in one
     # projection instead of inlining the long expression into every use.
     weighted = reps.withColumn("w", weight)
     per_arm = weighted.groupBy("rep", "__t").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("v")).alias("swv")
+        F.sum(F.col("w") * F.col("n")).alias("sw"), F.sum(F.col("w") * F.col("total")).alias("swv")
     )
     per_rep = per_arm.groupBy("rep").agg(
         *[F.sum(F.when(F.col("__t") == k, F.col("sw"))).alias(f"w{k}") for k in (0, 1)],
