@@ -68,8 +68,11 @@ def schema_profile(t: Tables, tables=TABLE_NAMES) -> DataFrame:
     )
 
 
-def null_profile(t: Tables, tables=TABLE_NAMES) -> DataFrame:
-    """Null count and percent of every column of every table (blank strings are not null)."""
+def null_profile(t: Tables, tables=TABLE_NAMES, only_nonzero: bool = False) -> DataFrame:
+    """Null count and percent of every column of every table (blank strings are not null).
+
+    ``only_nonzero`` keeps just the columns that have nulls.
+    """
     parts = []
     for n in tables:
         df = t.table(n)
@@ -87,7 +90,8 @@ def null_profile(t: Tables, tables=TABLE_NAMES) -> DataFrame:
                 pct(F.col("null_count"), F.col("__rows")).alias("null_pct"),
             )
         )
-    return _union(parts)
+    out = _union(parts)
+    return out.where(F.col("null_count") > 0) if only_nonzero else out
 
 
 def value_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -58,18 +58,20 @@ def _text_schema(table: str) -> StructType:
     )
 
 
+def parse_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse text columns of mixed fractional precision as zone-less timestamps.
+
+    Up to six fractional digits are kept; text that does not parse becomes null.
+    """
+    return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in columns})
+
+
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headered CSV folder under ``table``'s declared schema, by position."""
     raw = spark.read.options(**_READ_OPTIONS).schema(_text_schema(table)).csv(path)
     declared = schema_of(table)
-    return raw.select(
-        *[
-            F.col(f.name).try_cast("timestamp_ntz").alias(f.name)
-            if isinstance(f.dataType, TimestampNTZType)
-            else F.col(f.name)
-            for f in declared.fields
-        ]
-    )
+    stamps = [f.name for f in declared.fields if isinstance(f.dataType, TimestampNTZType)]
+    return parse_timestamps(raw, stamps).select(*declared.fieldNames())
 
 
 def _report(spark: SparkSession, counts: dict[str, int], column: str) -> DataFrame:
