@@ -57,18 +57,31 @@ def ticket_facts(
     adjustments: de-duplicated ``refund_amount``, ``appeasement_amount``,
       ``all_types_amount`` (0 when none).
     repeats: ``had_repeat_window``, ``had_repeat_linked`` (0/1).
-    ``tickets`` restricts the frame to those ticket rows (children and
-    repeat contacts are still looked up in the full tables).
+    ``tickets`` restricts the frame to those ticket rows, and only their
+    events, adjustments and repeat contacts are aggregated: rebuilding a few
+    tickets costs a scan of the children, not an aggregation of all of them.
     """
     all_tickets = t.support_tickets
     base = all_tickets if tickets is None else tickets
+    events_log = t.support_events
+    adjustments_raw = t.financial_adjustments
+    if tickets is not None:
+        # Only the children of the chosen tickets are aggregated: events and
+        # repeat contacts by ticket id, adjustments by every row of an
+        # adjustment id seen on a chosen ticket (de-duplication needs them all).
+        scope = tickets.select("ticket_id")
+        events_log = events_log.join(scope, "ticket_id", "left_semi")
+        touched_ids = adjustments_raw.join(scope, "ticket_id", "left_semi").select("adjustment_id").distinct()
+        adjustments_raw = adjustments_raw.alias("a").join(
+            touched_ids.alias("b"), F.col("a.adjustment_id").eqNullSafe(F.col("b.adjustment_id")), "left_semi"
+        )
     base = base.withColumn(
         "resolution_us", valid_micros(F.col("opened_at"), F.col("resolved_at"))
     )
     if trips:
         base = with_trip_context(base, t.trips)
     if events:
-        rolled = event_rollup(t.support_events).select(
+        rolled = event_rollup(events_log).select(
             "ticket_id", "total_handling_minutes", "was_escalated"
         )
         base = base.join(rolled, "ticket_id", "left").withColumns(
@@ -80,7 +93,7 @@ def ticket_facts(
             }
         )
     if labor:
-        units = labor_units(t.support_events, t.agents)
+        units = labor_units(events_log, t.agents)
         base = base.join(units, "ticket_id", "left").withColumns(
             {
                 "labor_known": F.col("labor_units").isNotNull(),
@@ -88,13 +101,21 @@ def ticket_facts(
             }
         )
     if adjustments:
-        totals = adjustment_totals(dedup_adjustments(t.financial_adjustments))
+        totals = adjustment_totals(dedup_adjustments(adjustments_raw))
         base = base.join(totals.where(F.col("ticket_id").isNotNull()), "ticket_id", "left")
         base = base.withColumns(
             {c: F.coalesce(c, _zero_money()) for c in ["refund_amount", "appeasement_amount", "all_types_amount"]}
         )
     if repeats:
-        flags = repeat_contact_flags(all_tickets)
+        family = all_tickets
+        if tickets is not None:
+            # Parents in scope and the children that name them.
+            ids = tickets.select("ticket_id")
+            family = all_tickets.join(ids, "ticket_id", "left_semi").unionByName(
+                all_tickets.join(ids.withColumnRenamed("ticket_id", "parent_ticket_id"), "parent_ticket_id", "left_semi")
+                .select(*all_tickets.columns)
+            )
+        flags = repeat_contact_flags(family)
         base = base.join(flags, "ticket_id", "left").fillna(
             0, subset=["had_repeat_window", "had_repeat_linked"]
         )

@@ -71,14 +71,8 @@ def support_cost_per_ticket(t: Tables) -> DataFrame:
 
 def trip_cost_sixtieths(t: Tables) -> DataFrame:
     """Per trip id: Σ cost × 60 of the tickets naming it (labor + all adjustment types)."""
-    facts = ticket_facts(
-        t,
-        trips=False,
-        labor=True,
-        adjustments=True,
-        tickets=t.support_tickets.where(F.col("trip_id").isNotNull()),
-    )
-    return facts.groupBy("trip_id").agg(F.sum(cost_sixtieths()).alias("cost60"))
+    facts = ticket_facts(t, trips=False, labor=True, adjustments=True)
+    return facts.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.sum(cost_sixtieths()).alias("cost60"))
 
 
 def cost_per_1000_trips(t: Tables, by=("ride_type",)) -> DataFrame:
