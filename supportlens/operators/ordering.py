@@ -65,7 +65,9 @@ def with_positions(
         Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     )
     blocks = blocks.select("__part", *groups, "__first", F.coalesce(before, F.lit(0)).alias("__before"))
-    blocks = small_dimension(blocks)
+    # Without groups there is at most one block per partition, a known bound;
+    # with groups the block count is checked before broadcasting.
+    blocks = F.broadcast(blocks) if not groups else small_dimension(blocks)
     if groups:
         b = blocks.alias("b")
         t = tagged.alias("t")

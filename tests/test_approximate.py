@@ -1,6 +1,5 @@
 """The sketch-based summaries stay within their stated error."""
 
-
 from supportlens.plans import blocks
 from supportlens.sources import load_tables
 
