@@ -124,7 +124,9 @@ def exact_quantiles(
     j = tl.join(lo, _null_safe_on("tg", "lo", groups, [("lo_rank", "__rank")])).join(
         hi, _null_safe_on("tg", "hi", groups, [("hi_rank", "__rank")])
     )
-    q = F.col("lo.__v") + F.col("tg.frac") * (F.col("hi.__v") - F.col("lo.__v"))
+    lo_v, hi_v, frac = F.col("lo.__v"), F.col("hi.__v"), F.col("tg.frac")
+    # Interpolate from the nearer end, which loses less to rounding.
+    q = F.when(frac >= 0.5, hi_v - (hi_v - lo_v) * (1 - frac)).otherwise(lo_v + (hi_v - lo_v) * frac)
     long = j.select(*[F.col(f"tg.{g}").alias(g) for g in groups], "tg.n", "tg.qi", q.alias("q"))
     wide = long.groupBy(*groups, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
     return wide.select(*groups, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])

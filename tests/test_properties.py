@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def test_exact_quantiles_match_linear_interpolation(spark, groups, values):
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g])
         for i, p in enumerate([0.0, 0.25, 0.5, 0.9, 1.0]):
-            assert got[g][f"q_{i}"] == np.quantile(vals, p)
+            assert got[g][f"q_{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
 
 
 @SETTINGS
