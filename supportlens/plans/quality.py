@@ -305,7 +305,7 @@ def data_quality_audit(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- single checks
 
 
-def _checks(names: list[str]) -> Callable[[Tables], DataFrame]:
+def _count_plan(names: list[str]) -> Callable[[Tables], DataFrame]:
     def plan(t: Tables) -> DataFrame:
         return audit_counts(t, names, duplicates=False)
 
@@ -395,24 +395,24 @@ def agentless_events(t: Tables) -> DataFrame:
 data_quality_audit_job = job(data_quality_audit)
 dq_duplicate_keys_job = job(duplicate_keys)
 dq_duplicate_counts_job = job(duplicate_counts)
-dq_missing_trip_job = job(_checks(["missing_trip_id"]))
-dq_ticket_trip_fk_job = job(_checks(["ticket_trip_fk"]))
-dq_orphan_events_job = job(_checks(["orphan_events"]))
-dq_resolved_before_opened_job = job(_checks(["resolved_before_opened"]))
-dq_invalid_csat_job = job(_checks(["invalid_csat"]))
-dq_ticket_hierarchy_job = job(_checks(["self_parent_tickets", "repeat_tickets", "parent_ticket_fk"]))
-dq_trip_state_job = job(_checks(["completed_trip_state", "trip_time_order", "cancelled_trip_state"]))
-dq_feedback_fk_job = job(_checks(["feedback_ticket_fk", "feedback_rider_fk"]))
+dq_missing_trip_job = job(_count_plan(["missing_trip_id"]))
+dq_ticket_trip_fk_job = job(_count_plan(["ticket_trip_fk"]))
+dq_orphan_events_job = job(_count_plan(["orphan_events"]))
+dq_resolved_before_opened_job = job(_count_plan(["resolved_before_opened"]))
+dq_invalid_csat_job = job(_count_plan(["invalid_csat"]))
+dq_ticket_hierarchy_job = job(_count_plan(["self_parent_tickets", "repeat_tickets", "parent_ticket_fk"]))
+dq_trip_state_job = job(_count_plan(["completed_trip_state", "trip_time_order", "cancelled_trip_state"]))
+dq_feedback_fk_job = job(_count_plan(["feedback_ticket_fk", "feedback_rider_fk"]))
 dq_assignment_integrity_job = job(
-    _checks(["assignment_ticket_fk", "pre_launch_assignments", "invalid_arm"])
+    _count_plan(["assignment_ticket_fk", "pre_launch_assignments", "invalid_arm"])
 )
 dq_assignment_eligibility_job = job(
-    _checks(["ineligible_issue", "non_av_assignment", "unverifiable_assignment"])
+    _count_plan(["ineligible_issue", "non_av_assignment", "unverifiable_assignment"])
 )
-dq_adjustment_fk_job = job(_checks(["adjustment_ticket_fk", "adjustment_trip_fk"]))
-dq_nonpositive_amount_job = job(_checks(["nonpositive_amount"]))
-dq_refund_above_fare_job = job(_checks(["refund_above_fare"]))
-dq_agent_fk_job = job(_checks(["event_agent_fk", "initial_agent_fk"]))
+dq_adjustment_fk_job = job(_count_plan(["adjustment_ticket_fk", "adjustment_trip_fk"]))
+dq_nonpositive_amount_job = job(_count_plan(["nonpositive_amount"]))
+dq_refund_above_fare_job = job(_count_plan(["refund_above_fare"]))
+dq_agent_fk_job = job(_count_plan(["event_agent_fk", "initial_agent_fk"]))
 dq_arm_split_job = job(arm_split)
 dq_adjustment_types_job = job(adjustment_types)
 dq_agentless_events_job = job(agentless_events)
