@@ -26,6 +26,7 @@ DISTINCT_RSD = 0.01
 
 
 def dedup_adjustments(t: Tables) -> DataFrame:
+    """One row per adjustment id: the earliest created, ties broken by the other columns."""
     return _dedup(t.financial_adjustments)
 
 
@@ -46,10 +47,12 @@ def repeat_contact_flags(t: Tables, days: int = 7) -> DataFrame:
 
 
 def ticket_resolution_minutes(t: Tables) -> DataFrame:
+    """Per ticket: minutes from opening to resolution, null when unknown or negative."""
     return resolution_minutes(t.support_tickets)
 
 
 def csat_features(t: Tables) -> DataFrame:
+    """Per survey response: valid score, satisfied flag and sentiment from the score."""
     return _csat_features(t.customer_feedback)
 
 
