@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobs import job_named
 from supportlens.plans import cost_kpis, marts, profile
@@ -59,3 +60,27 @@ def test_null_profile_can_keep_only_columns_with_nulls(spark, sf0001):
     t = load_tables(spark, sf0001)
     some = profile.null_profile(t, only_nonzero=True).collect()
     assert some and all(r["null_count"] > 0 for r in some)
+
+
+def test_null_keys_are_spread_over_partitions(spark):
+    from supportlens.operators.joins import left_join_nullable_key
+
+    # Two thirds of the rows lack the key, as first contacts lack a parent.
+    left = spark.range(3000).selectExpr("id", "CASE WHEN id < 2000 THEN NULL ELSE CAST(id AS STRING) END AS k")
+    right = spark.range(2000, 3000).selectExpr("CAST(id AS STRING) AS k", "true AS found")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        def largest_task(df):
+            counts = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+            return max(r["count"] for r in counts)
+
+        plain = left.join(right, "k", "left")
+        spread = left_join_nullable_key(left, right, "k")
+        assert spread.count() == 3000 and spread.where("found").count() == 1000
+        assert largest_task(plain) >= 2000
+        assert largest_task(spread) < 1000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
