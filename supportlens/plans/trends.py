@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.rounding import ratio_double
+from ..functions.durations import MICROS_PER_MINUTE
+from ..functions.rounding import pct, ratio_double
+from ..operators.facts import cost_sixtieths, ticket_facts
+from ..operators.feedback import satisfied, valid_score
 from ..operators.joins import left_join_nullable_key
 from .base import Tables, group_columns, job
 from .cost_kpis import dollars_from_sixtieths, trip_cost_sixtieths
+from .quality import ELIGIBLE_ISSUES, EXPERIMENT_LAUNCH
 from .support_kpis import tickets_per_trip
 
 
@@ -113,3 +117,48 @@ def segment_kpis(t: Tables, by=("customer_segment",)) -> DataFrame:
 monthly_support_trend_job = job(monthly_support_trend)
 cost_growth_decomposition_job = job(cost_growth_decomposition)
 segment_kpis_job = job(segment_kpis)
+
+
+def workflow_launch_comparison(t: Tables) -> DataFrame:
+    """Support KPIs of eligible first AV tickets before and after the workflow launch.
+
+    Eligible tickets: no parent, an issue eligible for the guided workflow, a
+    trip of ride type AV.  Per period ('before_launch', 'after_launch' by
+    ``opened_at``): tickets, escalation %, 7-day repeat %, mean resolution
+    minutes (non-negative durations), CSAT % over valid responses and mean
+    support cost per ticket (labor + all adjustments).  This sets the
+    roll-out next to the randomised comparison.
+    """
+    facts = ticket_facts(t, events=True, labor=True, adjustments=True, repeats=True).where(
+        F.col("trip_matched")
+        & (F.col("ride_type") == "AV")
+        & F.col("parent_ticket_id").isNull()
+        & F.col("issue_type").isin(*ELIGIBLE_ISSUES)
+    )
+    responses = (
+        t.customer_feedback.where(valid_score(F.col("csat_score")).isNotNull())
+        .groupBy("ticket_id")
+        .agg(
+            F.count(F.lit(1)).alias("responses"),
+            F.count_if(satisfied(F.col("csat_score")) == 1).alias("satisfied"),
+        )
+    )
+    period = F.when(
+        F.col("opened_at") < F.lit(EXPERIMENT_LAUNCH).cast("timestamp_ntz"), "before_launch"
+    ).otherwise("after_launch")
+    rows = facts.join(responses, "ticket_id", "left").withColumn("period", period)
+    out = rows.groupBy("period").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        pct(F.sum("was_escalated"), F.count(F.lit(1))).alias("escalation_rate_pct"),
+        pct(F.sum("had_repeat_window"), F.count(F.lit(1))).alias("repeat_contact_rate_pct"),
+        ratio_double(
+            F.sum(F.col("resolution_us").cast("decimal(38,0)")),
+            F.count("resolution_us") * F.lit(MICROS_PER_MINUTE),
+        ).alias("avg_resolution_minutes"),
+        pct(F.sum("satisfied"), F.sum("responses")).alias("csat_pct"),
+        dollars_from_sixtieths(F.sum(cost_sixtieths()), per=F.count(F.lit(1))).alias("avg_support_cost"),
+    )
+    return out.orderBy(F.desc("period"))
+
+
+workflow_launch_comparison_job = job(workflow_launch_comparison)
