@@ -91,3 +91,20 @@ def test_event_activity_counts_unknown_tickets_too(spark, sf0001):
     t = load_tables(spark, sf0001)
     ids = {r[0] for r in blocks.event_activity(t).select("ticket_id").collect()}
     assert ids == {r[0] for r in t.support_events.where("ticket_id IS NOT NULL").select("ticket_id").distinct().collect()}
+
+
+def test_rows_of_an_uncommitted_apply_are_ignored(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    batches = dated(t)
+    state = tempfile.mkdtemp(prefix="refresh-") + "/state"
+    refresh = TicketMartRefresh(spark, state, t.trips, t.agents)
+    ids = sorted({r[0] for df in batches.values() for r in df.select("batch_id").distinct().collect()})
+    half = len(ids) // 2
+    refresh.apply({n: df.where(F.col("batch_id").isin(*ids[:half])) for n, df in batches.items()})
+    # An apply that crashed after landing its rows but before committing:
+    # made-up copies of real tickets under new ids.
+    crashed = t.support_tickets.limit(5).withColumn("ticket_id", F.concat(F.lit("CRASHED-"), "ticket_id"))
+    crashed.write.parquet(f"{state}/landing/support_tickets/v000099-deadbeef")
+    restarted = TicketMartRefresh(spark, state, t.trips, t.agents)
+    restarted.apply({n: df.where(F.col("batch_id").isin(*ids[half:])) for n, df in batches.items()})
+    assert same(restarted.mart(), marts.mart_ticket_performance(t))
