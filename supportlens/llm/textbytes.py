@@ -15,7 +15,9 @@ SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Bytes that end a word: ASCII white space, or all ASCII but letters and digits.
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER_CASE = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _powers: dict[str, np.ndarray] = {}
 
@@ -47,6 +49,15 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` consecutive 64-bit values."""
+    if len(values) < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("base", len(values))[: len(values)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _power("inverse", len(values))[: len(values) - size + 1], size)
+
+
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges [start, end)."""
     h = (sums[ends] - sums[starts]) * _power("inverse", len(sums))[starts]
@@ -64,10 +75,10 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the n + 1 word offsets of the rows.
 
-    A word is a run of bytes other than ASCII white space, with A-Z lowered.
+    A word is a run of bytes other than those marked in ``between``, with A-Z lowered.
     """
     bound = np.zeros(len(data) + 1, bool)
     bound[offsets] = True
@@ -76,14 +87,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     while at < len(data):
         end = min(at + SLICE_BYTES, len(data))
         if end < len(data):  # cut where no word is cut
-            cuts = np.flatnonzero(_WHITE_SPACE[data[at + 1 : end]] | bound[at + 1 : end])
+            cuts = np.flatnonzero(between[data[at + 1 : end]] | bound[at + 1 : end])
             if len(cuts):
                 end = at + 1 + int(cuts[-1])
             else:
-                rest = np.flatnonzero(_WHITE_SPACE[data[end:]] | bound[end:-1])
+                rest = np.flatnonzero(between[data[end:]] | bound[end:-1])
                 end = end + int(rest[0]) if len(rest) else len(data)
         part = _LOWER_CASE[data[at:end]]
-        inside = ~_WHITE_SPACE[part]
+        inside = ~between[part]
         starts = inside.copy()
         starts[1:] &= ~inside[:-1] | bound[at + 1 : end]
         ends = inside.copy()
