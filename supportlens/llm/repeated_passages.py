@@ -13,7 +13,7 @@ extends them to the left.  The result holds for all occurrences.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -222,12 +222,13 @@ def _without_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
     return map_batches(joined, remove, schema)
 
 
-def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: int = 50_000) -> DataFrame:
+def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: int = 50_000, carry: Sequence[str] = ()) -> DataFrame:
     """Cut every byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
     Takes ``doc_id`` and ``text`` as UTF-8.  Returns one row per input row:
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept``, the remaining bytes, which can begin or end inside a character.
+    ``doc_id``, the columns in ``carry``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (removed runs) and ``kept``, the remaining bytes, which can begin or end
+    inside a character.
     Strings overlap freely, never cross documents, and are judged on the
     input, so all copies go.  Null and empty texts, and texts shorter than
     ``length``, lose nothing.
@@ -235,7 +236,7 @@ def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: i
     Anchors with over ``large_group`` different contexts are split: their
     strings are counted one by one instead of being scanned in one task.
     """
-    documents = df.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    documents = df.select("doc_id", "text", *carry, F.xxhash64("doc_id", "text").alias("row"))
     texts = documents.select("row", "text")
     anchors = stored(_all_anchors(texts, length), "anchors")
     groups = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
@@ -263,3 +264,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document, as a digest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def with_repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with repeated passages cut from their texts; documents of which nothing is left go.
+
+    Characters that a cut has split are dropped, and so are replacement
+    characters (U+FFFD) in a text with cuts.  Null texts become empty, and
+    ``n_chars`` follows the new text.
+    """
+    cut = remove_repeated_passages(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
+    text = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("\uFFFD"), F.lit(""))).otherwise(text)
+    left = cut.where("n_bytes = 0 or n_removed < n_bytes").withColumn("text", text)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
