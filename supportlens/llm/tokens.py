@@ -12,6 +12,10 @@ from tokenizers import Tokenizer
 #: Characters of a text that are split into words at once.
 _SLICE = 1 << 20
 
+#: Byte-level tokenizers write bytes that don't print as the characters from U+0100 on, in order.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
+
 
 class WordTokenizer:
     """Encodes texts for tokenizers whose tokens never reach across a blank or newline.
@@ -20,18 +24,18 @@ class WordTokenizer:
     ``most_words`` entries, after which the older half of the words is dropped.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.most_words = most_words
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
-        self.split = self._ascii_split(json.loads(definition))
+        self.split = self._word_split(json.loads(definition))
 
     @staticmethod
-    def _ascii_split(definition: dict):
-        """The pattern that splits words, if printable ASCII is only lowered and split before merging."""
+    def _word_split(definition: dict):
+        """The pattern that splits words, if texts are only normalized and split before merging."""
         steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
         normal = {x["type"] for x in (definition.get("normalizer") or {}).get("normalizers", [])}
         plain = [x["type"] for x in steps] == ["Split", "ByteLevel"] and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
@@ -55,6 +59,9 @@ class WordTokenizer:
         for word in words:
             if self.split and word.isascii() and word.isprintable():
                 self.words[word] = b"".join(map(self._part, self.split(word.lower())))
+            elif self.split:
+                parts = self.split(self.tokenizer.normalizer.normalize_str(word))
+                self.words[word] = b"".join(self._part(x.encode().decode("latin-1").translate(_BYTE_CHARACTERS)) for x in parts)
             else:
                 rest.append(word)
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
