@@ -93,6 +93,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar_enough(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
 
+def _components_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the index of the first one that links within the block lead to."""
+    owner, sizes = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([len(x) for x in sets])
+    _, shingle, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    kept = seen[shingle] > 1
+    owner, shingle = owner[kept], np.unique(shingle[kept], return_inverse=True)[1]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    shared = np.diag(sizes).astype(np.float32)
+    for at in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, 8192):
+        part = slice(*np.searchsorted(shingle, [at, at + 8192]))
+        has = np.zeros((len(sets), 8192), np.float32)
+        has[owner[part], shingle[part] - at] = 1
+        shared += has @ has.T
+    np.fill_diagonal(shared, sizes)
+    linked = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(linked, first, len(sets)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, percent: int, block: int = 256) -> DataFrame:
+    """Links (a, b) that connect whatever is similar enough within each family (id, component)."""
+    counts = families.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = families.join(counts, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = dealt.select("id", "component", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    keys = [F.col("component").alias("family"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    rows = dealt.select("id", *keys).join(sets, "id").select("family", "low", "high", "id", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, ids, own = None, [], []
+
+        def links() -> pa.RecordBatch:
+            first = _components_in_block(own, percent) if own else np.zeros(0, int)
+            pairs = [(ids[i], ids[j]) for j, i in enumerate(first.tolist()) if i != j]
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            names = zip(*(batch.column(c).to_pylist() for c in ("family", "low", "high")))
+            for key, node, shingles in zip(names, batch.column("id").to_pylist(), batch.column("shingles")):
+                if key != current:
+                    yield links()
+                    current, ids, own = key, [], []
+                ids.append(node)
+                own.append(shingles.values.to_numpy())
+        yield links()
+
+    ordered = rows.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "id")
+    return map_batches(ordered, compare, "a long, b long")
+
+
 def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -104,9 +158,10 @@ def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> Data
     stay alone.  A row without doc_id has no component and is kept.
 
     Equal sets become one node first.  In every bucket of a band all nodes are
-    then compared with the smallest one.  Links found so join most of a group,
-    and only nodes of a bucket that are still in different components are
-    compared with each other.  So large groups don't grow to all their pairs.
+    then compared with one of them, the leader.  Documents whose buckets still
+    hold several components are compared with all others that buckets connect
+    them to, in blocks of bounded size that return a link for each document at
+    most.  So no group grows to rows for all its pairs.
     """
     documents = df.select("doc_id", "text")
     signed = stored(_signatures(documents, width), "signatures")
@@ -115,25 +170,22 @@ def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> Data
     nodes = stored(nodes, "shingle-sets")
 
     entries = nodes.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1").drop("members")
+    buckets = entries.groupBy("key").count().where("count > 1").select("key")
     entries = stored(entries.join(buckets, "key"), "buckets")
-
     needed = entries.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(_full_sets(documents.join(needed, "doc_id"), width), "full-sets")
 
-    stars = entries.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(stars, sets, percent), "links")
-    joined = connected_components(links)
-
-    labelled = entries.join(joined, "id", "left").select("key", "id", "n", "first", F.coalesce("component", "id").alias("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    labelled = stored(labelled.join(open_keys, "key"), "open-buckets")
-    x, y = labelled.alias("x"), labelled.alias("y")
-    near_size = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-    rest = x.join(y, F.expr("x.key = y.key and x.component < y.component and x.first not in (x.id, y.id)") & near_size)
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = _confirmed(rest, sets, percent)
-    groups = connected_components(links.union(more))
+    draw = F.struct(F.xxhash64(F.pmod("key", F.lit(4)), "id").alias("draw"), "id")
+    leaders = entries.groupBy("key").agg(F.min(draw)["id"].alias("leader"))
+    stars = entries.join(leaders, "key").where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    links = stored(_confirmed(stars.distinct(), sets, percent), "links")
+
+    labelled = entries.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    apart = F.min("component") < F.max("component")
+    open_keys = labelled.groupBy("key").agg(apart.alias("apart"), F.min("id").alias("first")).where("apart").select("key", "first")
+    still_open = stored(labelled.join(open_keys, "key").select("id", "first").distinct(), "open-buckets")
+    families = connected_components(still_open.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    groups = connected_components(links.union(_links_in_families(families, sets, percent)))
 
     labels = nodes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("of_set"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_set", "doc_id"))
