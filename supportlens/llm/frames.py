@@ -1,4 +1,4 @@
-"""Reading corpus tables and storing intermediate results."""
+"""Reading corpus tables, storing intermediate results, and running Python on batches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import new_work_dir
+from ..sources.tables import stored
+
+__all__ = ["map_batches", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,18 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Later steps then neither repeat the work behind ``df`` nor depend on the
-    executors that did it.
-    """
-    spark = df.sparkSession
-    folder = new_work_dir(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow``, with this package on the path of Python workers that share the driver's disk."""
     df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
