@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import small_dimension
 
 
 def event_rollup(events: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def labor_units(events: DataFrame, agents: DataFrame) -> DataFrame:
         .groupBy("ticket_id", "agent_id")
         .agg(F.sum("handling_minutes").alias("minutes"))
     )
-    rates = small_dimension(agents.select("agent_id", "cost_per_hour").where(F.col("agent_id").isNotNull()))
+    rates = agents.select("agent_id", "cost_per_hour").where(F.col("agent_id").isNotNull())
     priced = per_agent.join(rates, "agent_id", "inner")
     return priced.groupBy("ticket_id").agg(
         F.sum(F.col("minutes") * F.col("cost_per_hour")).alias("labor_units")

@@ -4,7 +4,8 @@ One pass reduces the rows to per-(group, metric, arm) counts, sums and
 variances; each test is then an expression over those few rows.  Every
 function takes ``by`` so many segments (cities, say) are tested in one job.
 Arms are compared exactly ('control' is not 'Control'); the effect is
-treatment − control, and null outcomes are dropped per metric.
+treatment − control.  Null outcomes don't count, and a metric without any
+keeps its row, with null results.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ def two_arm_rows(df: DataFrame, arm: str = ARM) -> DataFrame:
 
 
 def stack_metrics(df: DataFrame, metrics: list[str], keep: list[str]) -> DataFrame:
-    """Long form: one row per (row, metric) with a non-null double ``value``."""
+    """Long form: one row per (row, metric) with a double ``value``, null without an outcome."""
     pairs = F.inline(
         F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
     )
-    return df.select(*keep, pairs).where(F.col("value").isNotNull())
+    return df.select(*keep, pairs)
 
 
 def arm_moments(df: DataFrame, metrics: list[str], by=(), arm: str = ARM) -> DataFrame:
@@ -54,8 +55,14 @@ def arm_moments(df: DataFrame, metrics: list[str], by=(), arm: str = ARM) -> Dat
     return long.groupBy(*by, "metric").agg(*aggs)
 
 
+def _nonzero(count: str) -> Column:
+    """A count to divide by, null instead of 0."""
+    return F.nullif(F.col(count), F.lit(0))
+
+
 def _z_test(m: DataFrame) -> DataFrame:
-    n0, n1, x0, x1 = (F.col(c) for c in ("n0", "n1", "x0", "x1"))
+    x0, x1 = F.col("x0"), F.col("x1")
+    n0, n1 = _nonzero("n0"), _nonzero("n1")
     p0, p1 = x0 / n0, x1 / n1
     pooled = (x0 + x1) / (n0 + n1)
     defined = (n0 > 0) & (n1 > 0) & (pooled > 0) & (pooled < 1)
@@ -84,9 +91,9 @@ def proportion_diff_ci(df: DataFrame, metrics: list[str], by=(), z: float = Z_97
     """Unpooled Wald intervals for p1 − p0, in percentage points."""
     by = list(by)
     m = arm_moments(df, metrics, by, arm)
-    p0, p1 = F.col("x0") / F.col("n0"), F.col("x1") / F.col("n1")
+    p0, p1 = F.col("x0") / _nonzero("n0"), F.col("x1") / _nonzero("n1")
     defined = (F.col("n0") > 0) & (F.col("n1") > 0)
-    se = F.sqrt(p1 * (1 - p1) / F.col("n1") + p0 * (1 - p0) / F.col("n0"))
+    se = F.sqrt(p1 * (1 - p1) / _nonzero("n1") + p0 * (1 - p0) / _nonzero("n0"))
     effect = F.lit(100.0) * (p1 - p0)
     return m.select(
         *by,
@@ -100,7 +107,7 @@ def proportion_diff_ci(df: DataFrame, metrics: list[str], by=(), z: float = Z_97
 
 
 def _welch(m: DataFrame, confidence: float = 0.975) -> DataFrame:
-    n0, n1 = F.col("n0"), F.col("n1")
+    n0, n1 = _nonzero("n0"), _nonzero("n1")
     a = F.col("var1") / n1
     b = F.col("var0") / n0
     defined = (n0 >= 2) & (n1 >= 2) & ((a + b) > 0)
@@ -166,7 +173,7 @@ def arm_describe(df: DataFrame, metrics: list[str], by=(), arm: str = ARM) -> Da
     """Count, mean, sample std, min, exact quartiles and max per (metric, arm),
     with treatment − control mean and median differences."""
     by = list(by)
-    long = stack_metrics(two_arm_rows(df, arm), metrics, [*by, arm])
+    long = stack_metrics(two_arm_rows(df, arm), metrics, [*by, arm]).where(F.col("value").isNotNull())
     keys = [*by, "metric", arm]
     basic = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("count"),
@@ -248,44 +255,31 @@ def bootstrap_mean_diff(
     alpha: float = 0.05,
     arm: str = ARM,
     partitions: int | None = None,
-    max_units: int = 200_000,
+    units: int = 20_000,
 ) -> DataFrame:
     """Percentile interval of treatment − control mean differences under resampling.
 
-    A Poisson bootstrap: in each replicate every row is drawn Poisson(1)
-    times, the distributed equivalent of resampling each arm with
-    replacement.  Each draw hashes (seed, replicate, arm, value, copy number),
-    where the copy number tells apart rows with equal (arm, value); so
-    results do not depend on partitioning.  The rows are spread over
-    ``partitions`` tasks (default: the shuffle partitions) before each is
-    expanded into its replicates, and replicates aggregate map-side to two
-    rows each.  Replicates where an arm draws nothing are dropped.
-
-    The work is rows × replicates.  When an arm has more than ``max_units``
-    rows, its rows are first summed into ``max_units`` hash buckets and the
-    buckets are resampled instead (each bucket a random cluster of rows, the
-    mean a ratio of resampled sums), which keeps the work at
-    ``max_units`` × replicates however large the arm.
+    A Poisson bootstrap of units: every arm's rows are dealt by a hash of all
+    their columns into ``units`` random clusters, and in each replicate every
+    cluster is drawn Poisson(1) times.  A small arm has one row in nearly
+    every cluster, so this is the usual resampling of rows.  The work stays at
+    ``units`` × replicates however large the arm is, and the draws hash (seed,
+    replicate, arm, unit), so they do not depend on partitioning.  Pass a
+    column that tells rows apart: rows equal in all columns share a cluster.
+
+    The clusters are spread over ``partitions`` tasks (default: the shuffle
+    partitions) before each is expanded into its replicates.  Replicates where
+    an arm draws nothing are dropped.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = two_arm_rows(df, arm).where(F.col(metric).isNotNull())
-    copies = (
-        rows.groupBy("__t", F.col(metric).cast("double").alias("v"))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .select("__t", "v", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("copy"))
+    unit = F.pmod(F.xxhash64(F.lit(seed), *sorted(df.columns)), F.lit(units))
+    clusters = rows.groupBy("__t", unit.alias("unit")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(metric).cast("double")).alias("total")
     )
-    largest = rows.groupBy("__t").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_units:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("v"), F.col("copy")), F.lit(max_units))
-        units = copies.groupBy("__t", bucket.alias("unit")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("v").alias("total")
-        )
-    else:
-        units = copies.select("__t", F.col("copy").alias("unit"), F.lit(1).alias("n"), F.col("v").alias("total"))
-        units = units.withColumn("unit", F.xxhash64(F.col("total"), F.col("unit")))
-    units = units.repartition(parts)
-    reps = units.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    clusters = clusters.repartition(parts)
+    reps = clusters.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     # The draw is its own column: the Poisson step compares it with many
     # thresholds and must not recompute the hash for each.
     reps = reps.withColumn("u", seeded_uniform(seed, F.col("rep"), F.col("__t"), F.col("unit")))

@@ -1,25 +1,10 @@
-"""Join helpers with explicit size checks."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it is proven to have at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` if it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows.  A larger side is returned
-    unhinted, so Spark plans a shuffle join and adaptive execution may still
-    split skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def left_join_nullable_key(
     left: DataFrame, right: DataFrame, key: str, right_key: str | None = None
@@ -29,9 +14,9 @@ def left_join_nullable_key(
     A null key never matches, but a plain shuffle join still hashes every
     null-key row into one partition; when most rows lack the key (first
     contacts have no parent, for one) that task holds most of the data.
-    Here the join runs on (key is null, key or a per-row salt): null-key rows
+    Here the join runs on (key is null, key or a hash of the row): null-key rows
     carry ``True`` in the first part, so they still match nothing, while the
-    salt spreads them evenly.  ``right`` must carry the key once per row it
+    hash spreads them evenly and is the same if a task runs again.  ``right`` must carry the key once per row it
     should match; its key column is dropped from the output.
     """
     right_key = right_key or key
@@ -39,7 +24,7 @@ def left_join_nullable_key(
         {
             "__key_missing": F.col(key).isNull(),
             "__key": F.coalesce(
-                F.col(key).cast("string"), F.monotonically_increasing_id().cast("string")
+                F.col(key).cast("string"), F.xxhash64(*left.columns).cast("string")
             ),
         }
     )

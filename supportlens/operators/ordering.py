@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import small_dimension
+from ..sources.tables import stored
 
 _LOW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -57,6 +57,9 @@ def with_positions(
             "__local": F.col("__id") - F.shiftleft(F.shiftright("__id", _LOW_BITS), _LOW_BITS),
         }
     )
+    # Sampled range bounds differ between runs of a plan, so the numbered rows
+    # are stored once: block sizes and positions come from the same copy.
+    tagged = stored(tagged, "positions")
     blocks = tagged.groupBy("__part", *groups).agg(
         F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -65,16 +68,13 @@ def with_positions(
         Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     )
     blocks = blocks.select("__part", *groups, "__first", F.coalesce(before, F.lit(0)).alias("__before"))
-    # Without groups there is at most one block per partition, a known bound;
-    # with groups the block count is checked before broadcasting.
-    blocks = F.broadcast(blocks) if not groups else small_dimension(blocks)
     if groups:
         b = blocks.alias("b")
         t = tagged.alias("t")
         cond = _null_safe_on("t", "b", groups, [("__part", "__part")])
         joined = t.join(b, cond).select("t.*", "b.__first", "b.__before")
     else:
-        joined = tagged.join(blocks, "__part")
+        joined = tagged.join(F.broadcast(blocks), "__part")  # a row for each partition
     pos = F.col("__before") + (F.col("__local") - F.col("__first")) + F.lit(1)
     return joined.withColumn(name, pos).drop("__tie", "__id", "__part", "__local", "__first", "__before")
 
@@ -91,9 +91,8 @@ def exact_quantiles(
     groups = list(groups)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
     # The ranking reads its input several times (sampling for the range
-    # bounds, block sizes, the rows themselves); a checkpoint to the shared
-    # folder computes the input once and cuts its lineage.
-    vals = vals.checkpoint(eager=True)
+    # bounds, counts, the rows themselves), so it is computed once.
+    vals = stored(vals, "quantile-input")
     ranked = with_positions(vals, ["__v"], groups, name="__rank")
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     targets = counts.select(
@@ -119,7 +118,7 @@ def exact_quantiles(
         (F.col("t.pos") - F.floor("t.pos")).alias("frac"),
     )
     needed = targets.select(*groups, F.explode(F.array("lo_rank", "hi_rank")).alias("__rank")).distinct()
-    picked = _semi_null_safe(ranked, small_dimension(needed), [*groups, "__rank"])
+    picked = _semi_null_safe(ranked, needed, [*groups, "__rank"])
     tl, lo, hi = targets.alias("tg"), picked.alias("lo"), picked.alias("hi")
     j = tl.join(lo, _null_safe_on("tg", "lo", groups, [("lo_rank", "__rank")])).join(
         hi, _null_safe_on("tg", "hi", groups, [("hi_rank", "__rank")])

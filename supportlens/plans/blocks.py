@@ -22,7 +22,7 @@ from .support_kpis import RESOLVED
 # about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 
 
 def dedup_adjustments(t: Tables) -> DataFrame:
@@ -80,9 +80,11 @@ def approx_resolution_percentiles(
 
 
 def approx_distinct_contacting_riders(
-    t: Tables, by=("city", "ride_type"), rsd: float = DISTINCT_RSD
+    t: Tables, by=("city", "ride_type"), sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Tickets matched to a trip per group, with a HyperLogLog++ count of distinct riders.
+    """Tickets matched to a trip per group, with a sketched count of distinct riders.
+
+    Sketches of 2**14 cells are exact for small groups and within 1-2% beyond.
 
     The sketch is built map-side, so a hot rider's many tickets cost nothing
     extra in the shuffle.
@@ -93,7 +95,7 @@ def approx_distinct_contacting_riders(
     )
     return matched.groupBy(*by).agg(
         F.count(F.lit(1)).alias("support_tickets"),
-        F.approx_count_distinct("rider_id", rsd).alias("approx_riders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("rider_id", F.lit(sketch_bits))).alias("approx_riders"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import experiment_stats as xs
 from ..operators.experiment_stats import ARM, CONTROL, TREATMENT
 from ..sources.catalog import publish_table
+from ..sources.tables import stored
 from .base import Tables, job
 from .marts import mart_experiment_performance
 
@@ -170,7 +171,7 @@ def report_of(
         F.lit("wald").alias("ci_method"), "p_value",
     ).withColumnsRenamed({"control_rate": "control_value", "treatment_rate": "treatment_value"})
     welch = xs._welch(xs.arm_moments(data, others))
-    boot = xs.bootstrap_mean_diff(data, "cost_per_ticket", replicates, seed).select(
+    boot = xs.bootstrap_mean_diff(mart, cols["cost_per_ticket"], replicates, seed).select(
         F.col("ci_low").alias("b_low"), F.col("ci_high").alias("b_high")
     )
     is_boot = F.col("metric") == "cost_per_ticket"
@@ -197,10 +198,10 @@ def report_of(
 def experiment_report(t: Tables, alpha: float = 0.05) -> DataFrame:
     """Build the experiment mart, compute the report and publish it as ``experiment_report``.
 
-    The mart is checkpointed once (to the shared checkpoint folder) because
+    The mart is stored once in the shared work folder because
     the tests, the bootstrap and the arm means all read it.
     """
-    mart = two_arm_mart(t).checkpoint(eager=True)
+    mart = stored(two_arm_mart(t), "experiment-mart")
     return publish_table(report_of(mart, alpha), "experiment_report")
 
 

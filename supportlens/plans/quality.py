@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.feedback import CSAT_MAX, CSAT_MIN
-from ..operators.joins import left_join_nullable_key, small_dimension
+from ..operators.joins import left_join_nullable_key
 from ..sources.catalog import publish_table
 from ..sources.schemas import PRIMARY_KEYS, TABLE_NAMES
 from .base import Tables, job
@@ -46,13 +46,13 @@ def _tickets_frame(t: Tables) -> DataFrame:
     f = _matched(t.support_tickets, "trip_id", t.trips, "trip_id", "trip_found")
     parents = t.support_tickets.select(F.col("ticket_id").alias("parent_ticket_id"))
     f = _matched(f, "parent_ticket_id", parents, "parent_ticket_id", "parent_found")
-    agents = small_dimension(t.agents.select("agent_id"))
+    agents = t.agents.select("agent_id")
     return _matched(f, "initial_agent_id", agents, "agent_id", "initial_agent_found")
 
 
 def _events_frame(t: Tables) -> DataFrame:
     f = _matched(t.support_events, "ticket_id", t.support_tickets, "ticket_id", "ticket_found")
-    return _matched(f, "agent_id", small_dimension(t.agents.select("agent_id")), "agent_id", "agent_found")
+    return _matched(f, "agent_id", t.agents.select("agent_id"), "agent_id", "agent_found")
 
 
 def _feedback_frame(t: Tables) -> DataFrame:
@@ -392,14 +392,24 @@ def agentless_events(t: Tables) -> DataFrame:
     )
 
 
+def _count_and_list(check: str, listing: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+    """The count of one check, after publishing its rows for review as ``dq_list_<check>``."""
+
+    def plan(t: Tables) -> DataFrame:
+        publish_table(listing(t), f"dq_list_{check}")
+        return audit_counts(t, [check], duplicates=False)
+
+    return plan
+
+
 data_quality_audit_job = job(data_quality_audit)
 dq_duplicate_keys_job = job(duplicate_keys)
 dq_duplicate_counts_job = job(duplicate_counts)
-dq_missing_trip_job = job(_count_plan(["missing_trip_id"]))
+dq_missing_trip_job = job(_count_and_list("missing_trip_id", missing_trip_detail))
 dq_ticket_trip_fk_job = job(_count_plan(["ticket_trip_fk"]))
-dq_orphan_events_job = job(_count_plan(["orphan_events"]))
-dq_resolved_before_opened_job = job(_count_plan(["resolved_before_opened"]))
-dq_invalid_csat_job = job(_count_plan(["invalid_csat"]))
+dq_orphan_events_job = job(_count_and_list("orphan_events", orphan_event_detail))
+dq_resolved_before_opened_job = job(_count_and_list("resolved_before_opened", resolved_before_opened_detail))
+dq_invalid_csat_job = job(_count_and_list("invalid_csat", invalid_csat_by_value))
 dq_ticket_hierarchy_job = job(_count_plan(["self_parent_tickets", "repeat_tickets", "parent_ticket_fk"]))
 dq_trip_state_job = job(_count_plan(["completed_trip_state", "trip_time_order", "cancelled_trip_state"]))
 dq_feedback_fk_job = job(_count_plan(["feedback_ticket_fk", "feedback_rider_fk"]))

@@ -1,16 +1,12 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
+from data_folders import data_root
 
-def data_root() -> Path:
-    """The folder holding sf0.001, sf0.01 and sf0.1 (required, no default)."""
-    return Path(os.environ["TEST_DATA_DIR"])
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")
