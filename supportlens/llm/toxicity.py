@@ -54,7 +54,7 @@ def features(data: np.ndarray, ends: np.ndarray, lexicon: np.ndarray, weights: n
     hidden_words, hidden_bounds = _deobfuscated(data, ends)
     hidden, hidden_weight = known(hidden_words)
     you = np.isin(words, _YOU)
-    near = hit & (np.convolve(you, np.ones(11), "same") > 0) if len(words) else hit
+    near = hit & (np.convolve(you, np.ones(11))[5:-5] > 0) if len(words) else hit
     n = np.maximum(1, np.diff(bounds))
     letters = np.maximum(1, per_text(_ASCII_LETTERS[data], ends))
     size = np.maximum(1, np.diff(ends))
