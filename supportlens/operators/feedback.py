@@ -28,6 +28,14 @@ def sentiment(score: Column) -> Column:
     )
 
 
+def responses_per_ticket(feedback: DataFrame) -> DataFrame:
+    """Per ticket id with valid scores: their number (``responses``) and how many are ``satisfied``."""
+    return feedback.where(valid_score(F.col("csat_score")).isNotNull()).groupBy("ticket_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(satisfied(F.col("csat_score")) == 1).alias("satisfied"),
+    )
+
+
 def csat_features(feedback: DataFrame) -> DataFrame:
     """Per response (repeats kept): valid score, satisfied flag, category from the score."""
     s = F.col("csat_score")

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.durations import MICROS_PER_MINUTE
+from ..functions.durations import MICROS_PER_MINUTE, minutes, valid_micros
 from ..functions.rounding import pct, ratio_double
+from ..operators.adjustments import adjustment_totals, dedup_adjustments
 from ..operators.facts import cost_sixtieths, ticket_facts
 from ..operators.feedback import satisfied, valid_score
 from ..operators.joins import left_join_nullable_key
@@ -63,6 +64,32 @@ def monthly_support_trend(t: Tables) -> DataFrame:
     )
 
 
+def monthly_unit_performance(t: Tables) -> DataFrame:
+    """Per request month and ride type: mean resolution time and refunds per trip.
+
+    Tickets reach a trip through their own trip id, in whichever month they
+    were opened; refunds through their ticket.  Means are unrounded.
+    """
+    tickets = t.support_tickets.where(F.col("trip_id").isNotNull())
+    us = valid_micros(F.col("opened_at"), F.col("resolved_at"))
+    resolved = tickets.groupBy("trip_id").agg(F.count(us).alias("resolved"), F.sum(us).alias("us"))
+    refunds = adjustment_totals(dedup_adjustments(t.financial_adjustments)).select("ticket_id", "refund_amount")
+    refunded = (
+        tickets.select("ticket_id", "trip_id").distinct().join(refunds, "ticket_id")
+        .groupBy("trip_id").agg(F.sum("refund_amount").alias("refund"))
+    )
+    trips = t.trips.select("trip_id", F.trunc(F.col("requested_at").cast("date"), "month").alias("request_month"), "ride_type")
+    joined = trips.join(resolved, "trip_id", "left").join(refunded, "trip_id", "left")
+    refund = F.coalesce(F.sum("refund"), F.lit(0)).cast("decimal(20,2)")
+    return joined.groupBy("request_month", "ride_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.coalesce(F.sum("resolved"), F.lit(0)).cast("long").alias("resolved_tickets"),
+        minutes(F.try_divide(F.sum("us"), F.sum("resolved"))).alias("avg_resolution_minutes"),
+        refund.alias("total_refund_cost"),
+        (refund.cast("double") / F.count(F.lit(1))).alias("refund_cost_per_trip"),
+    )
+
+
 def cost_growth_decomposition(t: Tables) -> DataFrame:
     """Month-over-month change in support cost split into a volume and a rate part.
 
@@ -115,6 +142,7 @@ def segment_kpis(t: Tables, by=("customer_segment",)) -> DataFrame:
 
 
 monthly_support_trend_job = job(monthly_support_trend)
+monthly_unit_performance_job = job(monthly_unit_performance)
 cost_growth_decomposition_job = job(cost_growth_decomposition)
 segment_kpis_job = job(segment_kpis)
 
