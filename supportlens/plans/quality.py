@@ -42,73 +42,77 @@ def _matched(frame: DataFrame, col: str, ref: DataFrame, ref_key: str, flag: str
     return joined.withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def _tickets_frame(t: Tables) -> DataFrame:
-    f = _matched(t.support_tickets, "trip_id", t.trips, "trip_id", "trip_found")
-    parents = t.support_tickets.select(F.col("ticket_id").alias("parent_ticket_id"))
-    f = _matched(f, "parent_ticket_id", parents, "parent_ticket_id", "parent_found")
-    agents = t.agents.select("agent_id")
-    return _matched(f, "initial_agent_id", agents, "agent_id", "initial_agent_found")
-
-
-def _events_frame(t: Tables) -> DataFrame:
-    f = _matched(t.support_events, "ticket_id", t.support_tickets, "ticket_id", "ticket_found")
-    return _matched(f, "agent_id", t.agents.select("agent_id"), "agent_id", "agent_found")
-
-
-def _feedback_frame(t: Tables) -> DataFrame:
-    f = _matched(t.customer_feedback, "ticket_id", t.support_tickets, "ticket_id", "ticket_found")
-    return _matched(f, "rider_id", t.riders, "rider_id", "rider_found")
-
-
-def _assignments_frame(t: Tables) -> DataFrame:
-    """Assignments with their ticket's issue and trip, and the trip's ride type."""
+def _ticket_of_assignment(assignments: DataFrame, t: Tables) -> DataFrame:
+    """Assignments with their ticket's issue and trip."""
     tickets = t.support_tickets.select(
         "ticket_id",
         F.col("issue_type").alias("ticket_issue"),
         F.col("trip_id").alias("ticket_trip"),
         F.lit(True).alias("ticket_found"),
     )
-    f = left_join_nullable_key(t.experiment_assignments, tickets, "ticket_id").withColumn(
+    return left_join_nullable_key(assignments, tickets, "ticket_id").withColumn(
         "ticket_found", F.coalesce("ticket_found", F.lit(False))
     )
-    trips = t.trips.select(
-        "trip_id", F.col("ride_type").alias("trip_ride_type"), F.lit(True).alias("trip_found")
-    )
-    return left_join_nullable_key(f, trips, "ticket_trip", "trip_id").withColumn(
-        "trip_found", F.coalesce("trip_found", F.lit(False))
-    )
 
 
-def _adjustments_frame(t: Tables) -> DataFrame:
-    f = _matched(t.financial_adjustments, "ticket_id", t.support_tickets, "ticket_id", "ticket_found")
-    trips = t.trips.select(
-        "trip_id", F.col("fare_amount").alias("trip_fare"), F.lit(True).alias("trip_found")
-    )
-    return left_join_nullable_key(f, trips, "trip_id").withColumn(
+def _trip(rows: DataFrame, t: Tables, key: str, column: str, name: str) -> DataFrame:
+    """``rows`` with one column of the trip that ``key`` names, and ``trip_found``."""
+    trips = t.trips.select("trip_id", F.col(column).alias(name), F.lit(True).alias("trip_found"))
+    return left_join_nullable_key(rows, trips, key, "trip_id").withColumn(
         "trip_found", F.coalesce("trip_found", F.lit(False))
     )
 
 
-# Frames the rules inspect, by name.  Plain tables are read as they are.
-FRAMES: dict[str, Callable[[Tables], DataFrame]] = {
-    "riders": lambda t: t.riders,
-    "agents": lambda t: t.agents,
-    "trips": lambda t: t.trips,
-    "support_tickets": _tickets_frame,
-    "support_events": _events_frame,
-    "financial_adjustments": _adjustments_frame,
-    "customer_feedback": _feedback_frame,
-    "experiment_assignments": _assignments_frame,
+def _parent(tickets: DataFrame, t: Tables) -> DataFrame:
+    parents = t.support_tickets.select(F.col("ticket_id").alias("parent_ticket_id"))
+    return _matched(tickets, "parent_ticket_id", parents, "parent_ticket_id", "parent_found")
+
+
+# What rules look up in other tables, by inspected table.  Each lookup is a join,
+# made only for the rules that need it; later ones may build on earlier ones.
+LOOKUPS: dict[str, dict[str, Callable[[DataFrame, Tables], DataFrame]]] = {
+    "support_tickets": {
+        "trip": lambda f, t: _matched(f, "trip_id", t.trips, "trip_id", "trip_found"),
+        "parent": _parent,
+        "agent": lambda f, t: _matched(f, "initial_agent_id", t.agents, "agent_id", "initial_agent_found"),
+    },
+    "support_events": {
+        "ticket": lambda f, t: _matched(f, "ticket_id", t.support_tickets, "ticket_id", "ticket_found"),
+        "agent": lambda f, t: _matched(f, "agent_id", t.agents, "agent_id", "agent_found"),
+    },
+    "financial_adjustments": {
+        "ticket": lambda f, t: _matched(f, "ticket_id", t.support_tickets, "ticket_id", "ticket_found"),
+        "trip": lambda f, t: _trip(f, t, "trip_id", "fare_amount", "trip_fare"),
+    },
+    "customer_feedback": {
+        "ticket": lambda f, t: _matched(f, "ticket_id", t.support_tickets, "ticket_id", "ticket_found"),
+        "rider": lambda f, t: _matched(f, "rider_id", t.riders, "rider_id", "rider_found"),
+    },
+    "experiment_assignments": {
+        "ticket": _ticket_of_assignment,
+        "trip": lambda f, t: _trip(f, t, "ticket_trip", "ride_type", "trip_ride_type"),
+    },
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A check counted as rows of ``frame`` where ``predicate`` is true."""
+    """A check counted as rows of ``frame`` where ``predicate`` is true, after the lookups it ``needs``."""
 
     name: str
     frame: str
     predicate: Callable[[], Column]
+    needs: tuple[str, ...] = ()
+
+
+def _frame(t: Tables, frame: str, rules: list[Rule]) -> DataFrame:
+    """The table with the columns that these rules look up."""
+    needed = {name for r in rules for name in r.needs}
+    rows = t.table(frame)
+    for name, look_up in LOOKUPS.get(frame, {}).items():
+        if name in needed:
+            rows = look_up(rows, t)
+    return rows
 
 
 def _c(name: str) -> Column:
@@ -124,8 +128,13 @@ def _cancelled() -> Column:
 
 RULES: tuple[Rule, ...] = (
     Rule("missing_trip_id", "support_tickets", lambda: _c("trip_id").isNull()),
-    Rule("ticket_trip_fk", "support_tickets", lambda: _c("trip_id").isNotNull() & ~_c("trip_found")),
-    Rule("orphan_events", "support_events", lambda: _c("ticket_id").isNotNull() & ~_c("ticket_found")),
+    Rule("ticket_trip_fk", "support_tickets", lambda: _c("trip_id").isNotNull() & ~_c("trip_found"), needs=("trip",)),
+    Rule(
+        "orphan_events",
+        "support_events",
+        lambda: _c("ticket_id").isNotNull() & ~_c("ticket_found"),
+        needs=("ticket",),
+    ),
     Rule("resolved_before_opened", "support_tickets", lambda: _c("resolved_at") < _c("opened_at")),
     Rule(
         "invalid_csat",
@@ -138,6 +147,7 @@ RULES: tuple[Rule, ...] = (
         "parent_ticket_fk",
         "support_tickets",
         lambda: _c("parent_ticket_id").isNotNull() & ~_c("parent_found"),
+        needs=("parent",),
     ),
     Rule(
         "completed_trip_state",
@@ -159,9 +169,9 @@ RULES: tuple[Rule, ...] = (
         "trips",
         lambda: _cancelled() & (_c("cancelled_at").isNull() | _c("completed_at").isNotNull()),
     ),
-    Rule("feedback_ticket_fk", "customer_feedback", lambda: ~_c("ticket_found")),
-    Rule("feedback_rider_fk", "customer_feedback", lambda: ~_c("rider_found")),
-    Rule("assignment_ticket_fk", "experiment_assignments", lambda: ~_c("ticket_found")),
+    Rule("feedback_ticket_fk", "customer_feedback", lambda: ~_c("ticket_found"), needs=("ticket",)),
+    Rule("feedback_rider_fk", "customer_feedback", lambda: ~_c("rider_found"), needs=("rider",)),
+    Rule("assignment_ticket_fk", "experiment_assignments", lambda: ~_c("ticket_found"), needs=("ticket",)),
     Rule(
         "pre_launch_assignments",
         "experiment_assignments",
@@ -178,6 +188,7 @@ RULES: tuple[Rule, ...] = (
         lambda: _c("ticket_found")
         & _c("ticket_issue").isNotNull()
         & ~_c("ticket_issue").isin(*ELIGIBLE_ISSUES),
+        needs=("ticket",),
     ),
     Rule(
         "non_av_assignment",
@@ -186,22 +197,25 @@ RULES: tuple[Rule, ...] = (
         & _c("trip_found")
         & _c("trip_ride_type").isNotNull()
         & (_c("trip_ride_type") != "AV"),
+        needs=("ticket", "trip"),
     ),
     Rule(
         "unverifiable_assignment",
         "experiment_assignments",
         lambda: _c("ticket_found") & (_c("ticket_trip").isNull() | ~_c("trip_found")),
+        needs=("ticket", "trip"),
     ),
-    Rule("adjustment_ticket_fk", "financial_adjustments", lambda: ~_c("ticket_found")),
-    Rule("adjustment_trip_fk", "financial_adjustments", lambda: ~_c("trip_found")),
+    Rule("adjustment_ticket_fk", "financial_adjustments", lambda: ~_c("ticket_found"), needs=("ticket",)),
+    Rule("adjustment_trip_fk", "financial_adjustments", lambda: ~_c("trip_found"), needs=("trip",)),
     Rule("nonpositive_amount", "financial_adjustments", lambda: _c("amount") <= 0),
     Rule(
         "refund_above_fare",
         "financial_adjustments",
         lambda: (_c("adjustment_type") == "refund") & _c("trip_found") & (_c("amount") > _c("trip_fare")),
+        needs=("trip",),
     ),
-    Rule("event_agent_fk", "support_events", lambda: _c("agent_id").isNotNull() & ~_c("agent_found")),
-    Rule("initial_agent_fk", "support_tickets", lambda: ~_c("initial_agent_found")),
+    Rule("event_agent_fk", "support_events", lambda: _c("agent_id").isNotNull() & ~_c("agent_found"), needs=("agent",)),
+    Rule("initial_agent_fk", "support_tickets", lambda: ~_c("initial_agent_found"), needs=("agent",)),
     Rule(
         "agentless_non_reply_events",
         "support_events",
@@ -220,7 +234,7 @@ def duplicate_count_name(table: str) -> str:
 def _frame_counts(t: Tables, frame: str, rules: list[Rule], duplicates: bool) -> DataFrame:
     """One aggregate over a frame: each rule's count (and the surplus-key count)."""
     aggs = [F.count_if(F.coalesce(r.predicate(), F.lit(False))).alias(r.name) for r in rules]
-    source = FRAMES[frame](t)
+    source = _frame(t, frame, rules)
     if duplicates:
         key = PRIMARY_KEYS[frame]
         aggs.append(
@@ -263,7 +277,7 @@ def audit_counts(t: Tables, checks: list[str] | None = None, duplicates: bool =
 def offending_rows(t: Tables, frame: str, checks: list[str] | None = None) -> DataFrame:
     """The frame's rows that break at least one rule, one row per (row, broken rule)."""
     rules = [r for r in RULES if r.frame == frame and (checks is None or r.name in checks)]
-    source = FRAMES[frame](t)
+    source = _frame(t, frame, rules)
     broken = F.filter(
         F.array(*[F.when(F.coalesce(r.predicate(), F.lit(False)), F.lit(r.name)) for r in rules]),
         lambda x: x.isNotNull(),

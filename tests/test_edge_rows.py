@@ -100,3 +100,12 @@ def test_a_table_can_be_published_again_with_another_type(spark):
     publish_table(spark.range(3).toDF("x"), "republished")
     again = publish_table(spark.range(3).select(F.col("id").cast("string").alias("x")), "republished")
     assert sorted(r.x for r in again.collect()) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize(
+    "check, joins",
+    [("missing_trip_id", 0), ("resolved_before_opened", 0), ("invalid_csat", 0), ("nonpositive_amount", 0), ("ticket_trip_fk", 1), ("refund_above_fare", 1), ("non_av_assignment", 2)],
+)
+def test_a_check_joins_only_what_it_looks_up(spark, check, joins):
+    plan = quality.audit_counts(tables(spark), [check], duplicates=False)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == joins
