@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _call(cls: str, method: str, *args: Column) -> Column:
@@ -36,6 +37,12 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
     return F.when(ok, _call(_BETA, "regularizedBeta", x, df / F.lit(2.0), F.lit(0.5)))
 
 
+def chi_square_p(x: Column, df: Column) -> Column:
+    """P(X >= x) for a chi-square X with ``df`` degrees of freedom."""
+    ok = x.isNotNull() & (df > 0)
+    return F.when(ok, _call(_GAMMA, "regularizedGammaQ", df / F.lit(2.0), x / F.lit(2.0)))
+
+
 def t_quantile(prob: float, df: Column, steps: int = 80, upper: float = 1.0e4) -> Column:
     """The ``prob`` quantile (prob > 0.5) of Student's t, by bisection on the tail."""
     if not 0.5 < prob < 1.0:

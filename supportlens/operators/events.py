@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import left_join_nullable_key
 
 
 def event_rollup(events: DataFrame) -> DataFrame:
@@ -42,3 +43,24 @@ def labor_units(events: DataFrame, agents: DataFrame) -> DataFrame:
     return priced.groupBy("ticket_id").agg(
         F.sum(F.col("minutes") * F.col("cost_per_hour")).alias("labor_units")
     )
+
+
+def ticket_work(events: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per ticket id: handling minutes, escalation and ``labor_units``, from one pass over the log.
+
+    The same values as :func:`event_rollup` and :func:`labor_units` give.
+    """
+    per_agent = (
+        events.where(F.col("ticket_id").isNotNull())
+        .groupBy("ticket_id", "agent_id")
+        .agg(
+            F.sum("handling_minutes").alias("minutes"),
+            F.max(F.when(F.col("escalation_flag"), 1).otherwise(0)).alias("escalated"),
+        )
+    )
+    rates = agents.select("agent_id", "cost_per_hour").where(F.col("agent_id").isNotNull())
+    return left_join_nullable_key(per_agent, rates, "agent_id").groupBy("ticket_id").agg(
+        F.sum("minutes").alias("total_handling_minutes"),
+        F.max("escalated").alias("was_escalated"),
+        F.sum(F.col("minutes") * F.col("cost_per_hour")).alias("labor_units"),
+    )

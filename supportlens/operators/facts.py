@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from ..functions.durations import valid_micros
 from ..sources.tables import Tables
 from .adjustments import adjustment_totals, dedup_adjustments
-from .events import event_rollup, labor_units
+from .events import event_rollup, labor_units, ticket_work
 from .joins import left_join_nullable_key
 from .tickets import repeat_contact_flags
 
 TRIP_CONTEXT = ["city", "ride_type", "trip_status", "fare_amount", "distance_km"]
+
+
 def _zero_money():
     return F.lit(0).cast("decimal(10,2)")
 
@@ -80,11 +82,16 @@ def ticket_facts(
     )
     if trips:
         base = with_trip_context(base, t.trips)
+    if events or labor:
+        if events and labor:
+            work = ticket_work(events_log, t.agents)
+        elif labor:
+            work = labor_units(events_log, t.agents)
+        else:
+            work = event_rollup(events_log).select("ticket_id", "total_handling_minutes", "was_escalated")
+        base = base.join(work, "ticket_id", "left")
     if events:
-        rolled = event_rollup(events_log).select(
-            "ticket_id", "total_handling_minutes", "was_escalated"
-        )
-        base = base.join(rolled, "ticket_id", "left").withColumns(
+        base = base.withColumns(
             {
                 "total_handling_minutes": F.coalesce(
                     "total_handling_minutes", _zero_money()
@@ -93,8 +100,7 @@ def ticket_facts(
             }
         )
     if labor:
-        units = labor_units(events_log, t.agents)
-        base = base.join(units, "ticket_id", "left").withColumns(
+        base = base.withColumns(
             {
                 "labor_known": F.col("labor_units").isNotNull(),
                 "labor_units": F.coalesce("labor_units", F.lit(0).cast("decimal(10,4)")),

@@ -27,6 +27,18 @@ SEGMENT_WEIGHTS = {"Occasional": 1.0, "Regular": 2.5, "Frequent": 5.0}
 # ------------------------------------------------------------ experiment enrolment
 
 
+def eligible_tickets(t: Tables, launch: datetime = EXPERIMENT_LAUNCH, issues=ELIGIBLE_ISSUES, ride_type: str = "AV") -> DataFrame:
+    """First tickets of ``ride_type`` trips opened at or after ``launch`` with one of ``issues``."""
+    eligible = t.support_tickets.where(
+        F.col("parent_ticket_id").isNull()
+        & (F.col("opened_at") >= F.lit(launch).cast("timestamp_ntz"))
+        & F.col("issue_type").isin(*issues)
+        & F.col("trip_id").isNotNull()
+    )
+    trips = t.trips.where(F.col("ride_type") == ride_type).select("trip_id")
+    return eligible.join(trips, "trip_id", "left_semi")
+
+
 def assign_experiment(
     t: Tables,
     launch: datetime = EXPERIMENT_LAUNCH,
@@ -42,14 +54,7 @@ def assign_experiment(
     of (seed, ticket_id) alone.  Tickets with a null or unknown trip are not
     enrolled.
     """
-    eligible = t.support_tickets.where(
-        F.col("parent_ticket_id").isNull()
-        & (F.col("opened_at") >= F.lit(launch).cast("timestamp_ntz"))
-        & F.col("issue_type").isin(*issues)
-        & F.col("trip_id").isNotNull()
-    )
-    trips = t.trips.where(F.col("ride_type") == ride_type).select("trip_id")
-    enrolled = eligible.join(trips, "trip_id", "left_semi")
+    enrolled = eligible_tickets(t, launch, issues, ride_type)
     draw = seeded_uniform(seed, F.col("ticket_id"))
     return enrolled.select(
         "ticket_id",
