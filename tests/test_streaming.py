@@ -10,6 +10,7 @@ from supportlens.sources import load_tables
 from supportlens.streaming.event_summary import read_event_summary, running_summary, start_event_summary
 from supportlens.streaming.jobs import streaming_ticket_event_summary
 from supportlens.streaming.mart_refresh import TicketMartRefresh
+from worked_example import worked_tables
 
 
 def same(a, b):
@@ -108,3 +109,25 @@ def test_rows_of_an_uncommitted_apply_are_ignored(spark, sf0001):
     restarted = TicketMartRefresh(spark, state, t.trips, t.agents)
     restarted.apply({n: df.where(F.col("batch_id").isin(*ids[half:])) for n, df in batches.items()})
     assert same(restarted.mart(), marts.mart_ticket_performance(t))
+
+
+def test_updated_tickets_and_late_rows_of_an_applied_day(spark):
+    t = worked_tables(spark)
+    day = {"support_tickets": "opened_at", "support_events": "event_time", "financial_adjustments": "created_at", "customer_feedback": "submitted_at"}
+    full = {n: t.table(n).withColumn("batch_id", F.date_format(c, "yyyy-MM-dd")) for n, c in day.items()}
+    # Made up: k3 first comes unresolved and under another parent, and one of its day's events comes late.
+    early = dict(full)
+    is_k3 = F.col("ticket_id") == "k3"
+    early["support_tickets"] = full["support_tickets"].withColumns(
+        {
+            "resolved_at": F.when(~is_k3, F.col("resolved_at")),
+            "parent_ticket_id": F.when(is_k3, F.lit("k6")).otherwise(F.col("parent_ticket_id")),
+        }
+    )
+    early["support_events"] = full["support_events"].where("event_id <> 'e4'")
+    refresh = TicketMartRefresh(spark, tempfile.mkdtemp(prefix="refresh-") + "/state", t.trips, t.agents)
+    refresh.apply(early)
+    assert {r.ticket_id: r.resolved_at for r in refresh.mart().collect()}["k3"] is None
+    assert refresh.apply(full) == 1  # only the day of k3 brings new rows
+    assert same(refresh.mart(), marts.mart_ticket_performance(t))
+    assert refresh.apply(full) == 0
