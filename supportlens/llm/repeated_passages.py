@@ -13,7 +13,7 @@ extends them to the left.  The result holds for all occurrences.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .frames import map_batches, read_table, stored
 from .textbytes import SLICE_BYTES, mix, prefix_sums, range_hashes, utf8_bytes
 
+#: A passage has over 50 words, or is long without them; 51 words have 101 bytes at least.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 400
+_LEAST_PASSAGE = 2 * PASSAGE_WORDS - 1
+
 _PLACE_BITS = np.uint64(SLICE_BYTES.bit_length())
 
 
@@ -193,7 +197,11 @@ def _repeats_by_count(contexts: DataFrame, length: int) -> DataFrame:
     return strings.join(repeated, "string").select("row", "start", (F.col("start") + length).alias("end"))
 
 
-def _without_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
+def _is_passage(run: bytes) -> bool:
+    return len(run) >= PASSAGE_BYTES or len(run.split()) >= PASSAGE_WORDS
+
+
+def _without_ranges(documents: DataFrame, ranges: DataFrame, wanted: Callable[[bytes], bool]) -> DataFrame:
     own = ranges.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +209,16 @@ def _without_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
             data, ends = utf8_bytes(batch.column("text"))
             kept, removed, spans = [], [], []
             for i, own in enumerate(batch.column("ranges").to_pylist()):
-                text, parts, at, n, gone = data[ends[i] : ends[i + 1]].tobytes(), [], 0, 0, 0
+                text, runs = data[ends[i] : ends[i + 1]].tobytes(), []
                 for x in own or ():
-                    if x["start"] > at or not n:
-                        parts.append(text[at : x["start"]])
-                        n, at = n + 1, x["start"]
-                    gone += max(0, x["end"] - at)
-                    at = max(at, x["end"])
-                kept.append(b"".join([*parts, text[at:]]))
-                removed.append(gone)
-                spans.append(n)
+                    if runs and x["start"] <= runs[-1][1]:
+                        runs[-1][1] = max(runs[-1][1], x["end"])
+                    else:
+                        runs.append([x["start"], x["end"]])
+                runs = [(start, end) for start, end in runs if wanted(text[start:end])]
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *(end for _, end in runs)], [*(start for start, _ in runs), len(text)])))
+                removed.append(sum(end - start for start, end in runs))
+                spans.append(len(runs))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array(np.diff(ends)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                 [*rest, "n_bytes", "n_removed", "n_spans", "kept"],
@@ -222,7 +230,9 @@ def _without_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
     return map_batches(joined, remove, schema)
 
 
-def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: int = 50_000, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_passages(
+    df: DataFrame, *, length: int = 400, large_group: int = 50_000, carry: Sequence[str] = (), wanted: Callable[[bytes], bool] = bool
+) -> DataFrame:
     """Cut every byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
     Takes ``doc_id`` and ``text`` as UTF-8.  Returns one row per input row:
@@ -231,7 +241,8 @@ def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: i
     inside a character.
     Strings overlap freely, never cross documents, and are judged on the
     input, so all copies go.  Null and empty texts, and texts shorter than
-    ``length``, lose nothing.
+    ``length``, lose nothing.  Runs of covered bytes for which ``wanted`` is
+    false stay.
 
     Anchors with over ``large_group`` different contexts are split: their
     strings are counted one by one instead of being scanned in one task.
@@ -257,7 +268,7 @@ def remove_repeated_passages(df: DataFrame, *, length: int = 400, large_group: i
     if not large.isEmpty():
         places = stored(places, "context-bytes")
         whole = whole.union(_repeats_by_count(places.where("large"), length))
-    return _without_ranges(documents, whole.union(_repeats_in_contexts(places.where("not large"), length)))
+    return _without_ranges(documents, whole.union(_repeats_in_contexts(places.where("not large"), length)), wanted)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,11 +280,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with repeated passages cut from their texts; documents of which nothing is left go.
 
+    Repeats are looked for from the fewest bytes that 51 words can have, and
+    cut if they have over 50 words, or 400 bytes in fewer words.
     Characters that a cut has split are dropped, and so are replacement
     characters (U+FFFD) in a text with cuts.  Null texts become empty, and
     ``n_chars`` follows the new text.
     """
-    cut = remove_repeated_passages(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
+    cut = remove_repeated_passages(docs, length=_LEAST_PASSAGE, carry=[c for c in docs.columns if c not in ("doc_id", "text")], wanted=_is_passage)
     text = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("\uFFFD"), F.lit(""))).otherwise(text)
     left = cut.where("n_bytes = 0 or n_removed < n_bytes").withColumn("text", text)

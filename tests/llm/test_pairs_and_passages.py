@@ -85,6 +85,15 @@ def test_cut_texts_keep_their_columns(spark):
     assert out.columns == df.columns and {(r.doc_id, r.text) for r in out.collect()} == {(2, "stays"), (3, "")}
 
 
+def test_repeats_of_over_fifty_short_words_are_cut(spark):
+    draw = random.Random(5)
+    passage, phrase = (" ".join(draw.choice("abcdefgh") for _ in range(n)) for n in (51, 45))  # made up for the test
+    phrase += " longerwords" * 3
+    df = frame(spark, [f"One {passage} end", f"Two {passage} stop", f"Three {phrase} end", f"Four {phrase} stop"])
+    found = {r.doc_id: r.text for r in with_repeats_cut(spark, df, "").collect()}
+    assert found == {0: "Oneend", 1: "Twostop", 2: f"Three {phrase} end", 3: f"Four {phrase} stop"}
+
+
 def test_tiling_finds_moved_parts():
     item = np.arange(1, 31, dtype=np.uint64)
     text = np.concatenate([item[15:], np.array([99], np.uint64), item[:15]])
