@@ -202,6 +202,17 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so ids may repeat or be missing.
+    Of rows equal in both one is left.  Rows without words all stay.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = stored(rows.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    if not repeated.isEmpty():
+        rows = rows.join(repeated, "_row", "left_anti").unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    named = groups.join(rows.select("_row", "doc_id").distinct(), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = named.groupBy("component_id").agg(first["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

@@ -56,7 +56,17 @@ def test_near_duplicates_of_no_rows_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")
     assert {(r.doc_id, r.kept) for r in near_duplicates(df, width=2).collect()} == {(None, True), (4, True)}
-    assert without_near_duplicates(spark, df, "").count() == 3
+    assert [r.doc_id for r in without_near_duplicates(spark, df, "").collect()] == [4]
+
+
+def test_repeated_rows_leave_one_whole_copy(spark):
+    draw = random.Random(6)
+    first, second, third, fourth = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(90)) for _ in range(4))  # made up for the test
+    rows = [(1, first), (1, first), (None, second), (None, second), (2, second), (3, third), (3, fourth), (4, third + " more"), (5, ""), (5, ""), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = with_repeats_cut(spark, without_near_duplicates(spark, df, ""), "").collect()
+    want = [(1, first), (2, second), (3, third), (3, fourth), (5, ""), (5, ""), (None, "")]
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(want, key=str)
 
 
 @pytest.mark.parametrize("large_group", [50_000, 2])
