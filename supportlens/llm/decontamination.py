@@ -34,18 +34,18 @@ def _words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _item_seeds(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Per item its words, their seeds, and the filter bits of the seeds."""
+    """Per item its words, their distinct seeds, how often each occurs, and the filter bits of the seeds."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = list(_words(batch))
-            seeds = [np.unique(window_hashes(w, min(seed_words, max(1, len(w))))) for w in words]
-            lists = [[x.view(np.int64) for x in words], [x.view(np.int64) for x in seeds], [np.unique(_probes(x)).view(np.int64) for x in seeds]]
+            seeds, times = zip(*(np.unique(window_hashes(w, min(seed_words, max(1, len(w)))), return_counts=True) for w in words)) if words else ((), ())
+            lists = [[x.view(np.int64) for x in words], [x.view(np.int64) for x in seeds], times, [np.unique(_probes(x)).view(np.int64) for x in seeds]]
             columns = [pa.array(x, pa.list_(pa.int64())) for x in lists]
-            yield pa.RecordBatch.from_arrays([batch.column("item_id"), *columns], ["item_id", "words", "seeds", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), *columns], ["item_id", "words", "seeds", "times", "bits"])
 
     chosen = benchmark.select(F.col("item_id").cast("long"), "text")
-    return map_batches(chosen, build, "item_id long, words array<long>, seeds array<long>, bits array<long>")
+    return map_batches(chosen, build, "item_id long, words array<long>, seeds array<long>, times array<long>, bits array<long>")
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
@@ -136,10 +136,11 @@ def contaminated(df: DataFrame, benchmark: DataFrame, *, seed_words: int = 5, co
     documents = df.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
     stretches = stored(_shared_stretches(documents, _seed_filter(items), seed_words), "shared-stretches")
 
-    item_seeds = items.select("item_id", F.size("words").alias("item_words"), F.explode("seeds").alias("seed"))
+    item_seeds = items.select("item_id", F.size("words").alias("item_words"), F.explode(F.arrays_zip("seeds", "times")).alias("seed"))
+    item_seeds = item_seeds.select("item_id", "item_words", F.col("seed.seeds").alias("seed"), F.col("seed.times").alias("times"))
     pairs = stretches.select("row", F.explode("seeds").alias("seed")).distinct().join(item_seeds, "seed").groupBy("row", "item_id", "item_words")
-    # A tile has no more words than seed_words for each of its seeds.
-    pairs = pairs.count().where(F.col("count") * seed_words >= covered * F.col("item_words")).select("row", "item_id")
+    # A tile has no more words than seed_words for each of its seeds, repeated ones included.
+    pairs = pairs.agg(F.sum("times").alias("shared")).where(F.col("shared") * seed_words >= covered * F.col("item_words")).select("row", "item_id")
     both = pairs.join(stretches.drop("seeds"), "row").join(items.select("item_id", "words"), "item_id").select("doc_id", "item_id", "words", "stretches")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -119,3 +119,9 @@ def test_benchmark_passages_are_found_whole_or_reordered(spark):
     found = {(r.doc_id, r.item_id, r.coverage) for r in contaminated(frame(spark, rows), benchmark).collect()}
     assert found == {(0, 7, 1.0), (1, 7, 1.0), (2, 7, 1.0)}
     assert contaminated(frame(spark, []), benchmark).count() == 0 and contaminated(frame(spark, rows), benchmark.limit(0)).count() == 0
+
+
+def test_repetitive_benchmark_items_are_found(spark):
+    item = "row row row your boat " * 10
+    found = contaminated(frame(spark, [f"before {item} after", "row row row your boat"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.covered_words) for r in found.collect()] == [(0, 50)]
