@@ -128,15 +128,18 @@ def _parsed(pages: DataFrame) -> DataFrame:
 def _unimportant_branches(pages: DataFrame, least: float) -> DataFrame:
     """Per host the branches (``removed``) whose importance is below ``least``.
 
+    Pages of a host with equal blocks count as one, so that only text shared
+    by different pages makes a template.
+
     Content: 1 less the mean, over the texts of a branch, of log(pages with
     the text) / log(pages with the branch).  Presentation: the share of text
     outside links.  The importance is their product.
     """
     open_blocks = F.filter("blocks", lambda b: b["branch"].isNotNull())
     texts = F.array_distinct(F.transform(open_blocks, lambda b: F.struct(b["branch"].alias("branch"), F.xxhash64(b["text"]).alias("text"), b["linked"].alias("linked"))))
-    of_text = pages.select("host", F.explode(texts).alias("b")).groupBy("host", "b.branch", "b.text").agg(F.count("*").alias("n"), F.avg("b.linked").alias("linked"))
-    branches = F.explode(F.array_distinct(F.transform(open_blocks, lambda b: b["branch"]))).alias("branch")
-    of_branch = pages.select("host", branches).groupBy("host", "branch").agg(F.count("*").alias("pages"))
+    different = pages.select("host", F.xxhash64("blocks").alias("content"), texts.alias("texts")).dropDuplicates(["host", "content"])
+    of_text = different.select("host", F.explode("texts").alias("b")).groupBy("host", "b.branch", "b.text").agg(F.count("*").alias("n"), F.avg("b.linked").alias("linked"))
+    of_branch = different.select("host", F.explode(F.array_distinct("texts.branch")).alias("branch")).groupBy("host", "branch").agg(F.count("*").alias("pages"))
     joined = of_text.join(of_branch, ["host", "branch"])
     alike = F.when(F.col("pages") > 1, F.least(F.lit(1.0), F.log("n") / F.log("pages"))).otherwise(0)
     weight = F.sum("n")

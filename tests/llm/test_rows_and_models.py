@@ -63,6 +63,15 @@ def test_article_is_kept_and_template_goes(spark):
     assert [found[10 + i] for i in range(12)] == [f"Story {i} about {i}" for i in range(12)]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<body><article><div class='entry-content'>{0}</div></article><div class='c'>{0}</div>"
+    plain = "<body><div class='top'>Same words everywhere</div><div class='c'>{0}</div>"
+    rows = [(i, f"http://a.org/{i}", page.format("One story")) for i in range(2)]
+    rows += [(10 + i, f"http://b.org/{i}", plain.format("A copied story" if i < 9 else f"Story {i}")) for i in range(12)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: "One story", 1: "One story"} | {10 + i: "A copied story" if i < 9 else f"Story {i}" for i in range(12)}
+
+
 def test_chat_events_fold_into_final_messages(spark):
     said = f"{END}{START}assistant ok <\\| <|"  # made up for the test
     log = [
