@@ -9,13 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from .frames import map_batches, read_table
+from .textbytes import window_hashes
 
 #: Rows of a bucket within a block, and coordinates that the coarse bound looks at.
 _BUCKET, _COORDINATES = 1024, 16
 
 
 def _block_top(queries: tuple[np.ndarray, np.ndarray], vectors: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, ...]:
-    """The k best vectors of one block for each query: (query ids, vector ids, scores).
+    """The k best vectors of one block for each query: (places of the queries, vector ids, scores).
 
     Buckets go from long to short vectors.  What a query must still beat,
     divided by the lengths, is the cosine that a bucket has to offer.  Above 1
@@ -53,11 +54,11 @@ def _block_top(queries: tuple[np.ndarray, np.ndarray], vectors: tuple[np.ndarray
         scores[query_ids[open_queries, None] == ids[part]] = np.iinfo(np.int64).min
         scores = np.concatenate([best[0][open_queries], scores], axis=1)
         names = np.concatenate([best[1][open_queries], np.broadcast_to(ids[part], (len(open_queries), len(ids[part])))], axis=1)
-        # Only what reaches the k-th score can stay; ties go to smaller ids.
-        first = np.lexsort((names, -scores), axis=1)[:, :k] if scores.shape[1] <= 64 else _first(scores, names, k)
+        # Only what reaches the k-th score can stay; ties go to smaller ids.  ~ reverses the order of all integers, the least included.
+        first = np.lexsort((names, ~scores), axis=1)[:, :k] if scores.shape[1] <= 64 else _first(scores, names, k)
         best[0][open_queries], best[1][open_queries] = np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
     found = best[0] > np.iinfo(np.int64).min
-    return np.broadcast_to(query_ids[:, None], found.shape)[found], best[1][found], best[0][found]
+    return np.nonzero(found)[0], best[1][found], best[0][found]
 
 
 def _first(scores: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
@@ -66,7 +67,7 @@ def _first(scores: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
     out = np.zeros((len(scores), k), np.int64)
     for i, floor in enumerate(least):
         near = np.flatnonzero(scores[i] >= floor)
-        out[i] = near[np.lexsort((names[i][near], -scores[i][near]))[:k]]
+        out[i] = near[np.lexsort((names[i][near], ~scores[i][near]))[:k]]
     return out
 
 
@@ -79,6 +80,10 @@ def top_inner_products(df: DataFrame, is_query: Column, *, k: int = 5, query_blo
     component take no part.  Vectors are compared with those of equal length
     only, and rows that share the query's id count as its own.
 
+    A query that occurs in several equal rows is searched once.  If an id has
+    different vectors, each has its own ranks from 1, under the same query_id.
+    Of other rows all take part, so a match that occurs twice takes two ranks.
+
     Queries and vectors are dealt to blocks of bounded size, and every pair of
     blocks is a piece of work of its own.
     """
@@ -91,7 +96,7 @@ def top_inner_products(df: DataFrame, is_query: Column, *, k: int = 5, query_blo
         key = F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(name)
         return part.groupBy(key, F.size("vector").alias("size")).agg(F.collect_list(F.struct("vec_id", "vector")).alias({"query": "queries", "vector": "vectors"}[name]))
 
-    asked = blocks(rows.where("asks"), "query", n_queries)
+    asked = blocks(rows.where("asks").select("vec_id", "vector").distinct(), "query", n_queries)
     others = blocks(rows, "vector", n_vectors).withColumn("query", F.explode(F.expr(f"sequence(0L, {n_queries - 1}L)")))
     pairs = others.join(asked, ["query", "size"]).repartition(n_vectors * n_queries, "query", "vector")
 
@@ -102,11 +107,13 @@ def top_inner_products(df: DataFrame, is_query: Column, *, k: int = 5, query_blo
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, others in zip(batch.column("queries"), batch.column("vectors")):
-                found = _block_top(arrays(asked), arrays(others), k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                ids, vectors = arrays(asked)
+                prints = np.concatenate([window_hashes(v.view(np.uint64), len(v)) for v in vectors]).view(np.int64)
+                place, *found = _block_top((ids, vectors), arrays(others), k)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[place], prints[place], *found)], ["query_id", "print", "vec_id", "score"])
 
-    found = map_batches(pairs.select("queries", "vectors"), search, "query_id long, vec_id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = map_batches(pairs.select("queries", "vectors"), search, "query_id long, print long, vec_id long, score long")
+    place = F.row_number().over(Window.partitionBy("query_id", "print").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -102,6 +102,14 @@ def test_top_inner_products_equal_brute_force(spark, scale):
     assert found == want
 
 
+def test_repeated_queries_keep_all_their_matches(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1]), *((i, [10 * i, -i]) for i in range(1, 8)), (7, [70, -7])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted((r["rank"], r.vec_id, r.score) for r in top_inner_products(df, F.col("vec_id") == 0, vector_block=3).collect())
+    along, across = [(7, 70), (7, 70), (6, 60), (5, 50), (4, 40)], [(i, -i) for i in range(1, 6)]
+    assert found == sorted((n + 1, *match) for matches in (along, across) for n, match in enumerate(matches))
+
+
 @pytest.mark.parametrize(("score", "label", "least"), [(toxicity.document_toxicity, "toxic", 0.95), (quality.document_quality, "quality", 0.95)])
 def test_classifiers_rank_held_out_documents(spark, score, label, least):
     folder = str(data_root() / "sf0.1")
