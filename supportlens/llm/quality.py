@@ -16,8 +16,8 @@ from .textbytes import utf8_bytes
 #: Bytes in a chunk, and how far apart chunks start; chunks overlap by the difference.
 CHUNK, STEP = 256, 240
 WIDTH, FILTERS = 5, 16
-#: Chunks of one document that training looks at; scoring always takes all.
-_TRAINING_CHUNKS = 8
+#: Bytes of text that training holds in memory; above, it takes fewer texts, never parts of them.
+_TRAINING_BYTES = 1 << 27
 
 
 def _chunk_starts(n: int) -> np.ndarray:
@@ -55,9 +55,12 @@ class ByteNetwork:
 
     def pooled(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per chunk the largest value of each filter, not below 0, and where it is."""
-        values = self._filtered(chunks)
-        place = values.argmax(axis=1)
-        return np.maximum(np.take_along_axis(values, place[:, None], axis=1)[:, 0] + self.bias, 0), place
+        most, places = [], []
+        for i in range(0, len(chunks), 512):
+            values = self._filtered(chunks[i : i + 512])
+            places.append(values.argmax(axis=1))
+            most.append(np.take_along_axis(values, places[-1][:, None], axis=1)[:, 0])
+        return np.maximum(np.concatenate(most) + self.bias, 0), np.concatenate(places)
 
     def probability(self, data: np.ndarray) -> float:
         """Of label 1 for one text of any length, in blocks of chunks."""
@@ -112,7 +115,7 @@ class ByteNetwork:
 
 
 def fit_quality(sample: DataFrame) -> ByteNetwork:
-    """Fit on (doc_id, text, label), with up to 8 evenly spaced chunks of each text.
+    """Fit on (doc_id, text, label), with all chunks of each text, as in scoring.
 
     With labels of one kind only, or none, all scores stay near their share.
     """
@@ -122,11 +125,12 @@ def fit_quality(sample: DataFrame) -> ByteNetwork:
             data, ends = utf8_bytes(batch.column("text"))
             out = []
             for start, end in zip(ends[:-1], ends[1:]):
-                starts = _chunk_starts(end - start)
-                chosen = np.unique(np.linspace(0, len(starts) - 1, min(len(starts), _TRAINING_CHUNKS)).astype(int))
-                out.append(_chunks(data[start:end], starts[chosen]).tobytes())
+                out.append(_chunks(data[start:end], _chunk_starts(end - start)).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("label"), pa.array(out, pa.binary())], ["doc_id", "label", "chunks"])
 
+    size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > _TRAINING_BYTES:
+        sample = sample.where(F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(10_000)) < 10_000 * _TRAINING_BYTES // size)
     rows = sorted(map_batches(sample, cut, "doc_id long, label double, chunks binary").collect(), key=lambda r: (r.doc_id, r.chunks))
     y = np.array([r.label for r in rows], np.float32)
     network = ByteNetwork.start(float(np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)))

@@ -119,6 +119,18 @@ def test_classifiers_rank_held_out_documents(spark, score, label, least):
     assert area > least and (scored.predicted == y).mean() > 0.95
 
 
+def test_quality_is_learned_from_all_parts_of_a_text(spark):
+    draw = random.Random(4)  # texts made up for the test; only bytes 740 to 1180 tell the labels apart
+    def text(label):
+        noise = "".join(draw.choice("abcdefgh ") for _ in range(4800))
+        return noise[:740] + ("zq" * 220 if label else noise[740:1180]) + noise[1180:]
+
+    rows = [(i, text(i % 2), float(i % 2)) for i in range(800)]
+    network = quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string, label double"))
+    scores = [network.probability(np.frombuffer(text(i % 2).encode(), np.uint8)) for i in range(20)]
+    assert min(scores[1::2]) > 0.8 and max(scores[::2]) < 0.2
+
+
 def test_classifiers_without_labels_still_score(spark):
     sample = spark.createDataFrame([], "doc_id long, text string, label double")
     df = spark.createDataFrame([(1, None), (2, ""), (3, "you idiot")], "doc_id long, text string")
