@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.durations import minutes, valid_micros
@@ -10,6 +10,12 @@ from ..functions.durations import minutes, valid_micros
 REPEAT_WINDOW_DAYS = 7
 
 
+def within_repeat_window(child: tuple[Column, ...], parent: tuple[Column, ...], days: int = REPEAT_WINDOW_DAYS) -> Column:
+    """Whether a child (rider, issue, opened_at) follows its parent (rider, issue, resolved_at) within ``days``."""
+    (rider, issue, opened), (p_rider, p_issue, resolved) = child, parent
+    return (rider == p_rider) & (issue == p_issue) & (opened >= resolved) & (opened <= resolved + F.make_dt_interval(F.lit(days)))
+
+
 def repeat_contact_flags(tickets: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
     """Per ticket that has at least one child: window and linked repeat flags.
 
@@ -34,12 +40,8 @@ def repeat_contact_flags(tickets: DataFrame, days: int = REPEAT_WINDOW_DAYS) ->
         F.col("resolved_at").alias("p_resolved"),
     ).where(F.col("p_id").isNotNull())
     pairs = children.join(parents, "p_id", "inner")
-    in_window = (
-        (F.col("c_rider") == F.col("p_rider"))
-        & (F.col("c_issue") == F.col("p_issue"))
-        & (F.col("c_opened") >= F.col("p_resolved"))
-        & (F.col("c_opened") <= F.col("p_resolved") + F.make_dt_interval(F.lit(days)))
-    )
+    child, parent = (tuple(F.col(f"{x}_{c}") for c in columns) for x, columns in (("c", ["rider", "issue", "opened"]), ("p", ["rider", "issue", "resolved"])))
+    in_window = within_repeat_window(child, parent, days)
     return pairs.groupBy(F.col("p_id").alias("ticket_id")).agg(
         F.max(F.when(in_window, 1).otherwise(0)).alias("had_repeat_window"),
         F.lit(1).alias("had_repeat_linked"),

@@ -46,7 +46,11 @@ def mart_ticket_performance(t: Tables, tickets: DataFrame | None = None) -> Data
     )
     if tickets is not None:
         responses = responses.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
-    rows = facts.join(responses, "ticket_id", "left")
+    return ticket_mart_columns(facts.join(responses, "ticket_id", "left"))
+
+
+def ticket_mart_columns(rows: DataFrame) -> DataFrame:
+    """The mart's columns from unrounded ticket facts with trip context, paired with ``raw_score`` of each response."""
     score = F.col("raw_score")
     return rows.select(
         *TICKET_COLUMNS,
