@@ -165,6 +165,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without the documents that contain passages of the benchmark."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that contain passages of the benchmark.
+
+    Rows are judged one by one, so ids may repeat or be missing.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)

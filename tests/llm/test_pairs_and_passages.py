@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from supportlens.llm.decontamination import contaminated, tiles
+from supportlens.llm.decontamination import contaminated, tiles, without_benchmark_passages
 from supportlens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from supportlens.llm.repeated_passages import remove_repeated_passages, with_repeats_cut
 
@@ -101,7 +101,7 @@ def test_repeats_of_over_fifty_short_words_are_cut(spark):
     phrase += " longerwords" * 3
     df = frame(spark, [f"One {passage} end", f"Two {passage} stop", f"Three {phrase} end", f"Four {phrase} stop"])
     found = {r.doc_id: r.text for r in with_repeats_cut(spark, df, "").collect()}
-    assert found == {0: "Oneend", 1: "Twostop", 2: f"Three {phrase} end", 3: f"Four {phrase} stop"}
+    assert found == {0: "One end", 1: "Two stop", 2: f"Three {phrase} end", 3: f"Four {phrase} stop"}
 
 
 def test_tiling_finds_moved_parts():
@@ -111,6 +111,37 @@ def test_tiling_finds_moved_parts():
     assert tiles(item, item[::-1].copy(), 5) == [] and tiles(item[:3], item, 5) == []
 
 
+def common_runs(item, text, free_item, free_text):
+    """(length, start, start) of every run of free words that both sequences share, the plain way."""
+    for i in range(len(item)):
+        for j in range(len(text)):
+            n = 0
+            while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free_item[i + n] and free_text[j + n]:
+                n += 1
+            yield n, i, j
+
+
+def test_tiling_takes_the_longest_run_and_leaves_none():
+    draw = np.random.default_rng(10)
+    for _ in range(60):
+        item, text = (draw.integers(1, 5, n).astype(np.uint64) for n in draw.integers(0, 40, 2))
+        found = tiles(item, text, 4)
+        free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
+        longest = max((n for n, _, _ in common_runs(item, text, free_item, free_text)), default=0)
+        assert max((n for _, _, n in found), default=0) == (longest if longest >= 4 else 0)
+        for i, j, n in found:
+            assert (item[i : i + n] == text[j : j + n]).all() and free_item[i : i + n].all() and free_text[j : j + n].all()
+            free_item[i : i + n] = free_text[j : j + n] = False
+        assert all(n < 4 for n, _, _ in common_runs(item, text, free_item, free_text))
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(40))  # made up for the test
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    df = spark.createDataFrame([(None, item), (1, item), (1, "clean"), (None, "clean too"), (2, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in without_benchmark_passages(spark, df, str(tmp_path)).collect()} == {(1, "clean"), (None, "clean too"), (2, None)}
+
+
 def test_benchmark_passages_are_found_whole_or_reordered(spark):
     words = [f"w{i}" for i in range(60)]  # made up for the test
     item, other = " ".join(words[:40]), " ".join(f"v{i}" for i in range(40))
