@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import chi_square_p
 from ..operators.facts import cost_sixtieths, ticket_facts
 from ..operators.joins import left_join_nullable_key
+from ..operators.logistic import fit_logistic
+from ..sources.tables import stored
 from .base import Tables, job
 from .cost_kpis import dollars_from_sixtieths
 from .preparation import eligible_tickets
@@ -147,6 +151,35 @@ def workflow_rollout_estimate(t: Tables) -> DataFrame:
     )
 
 
+def trip_contact_drivers(t: Tables) -> DataFrame:
+    """How much each property of a trip changes the odds of a support contact, the others held equal.
+
+    A logistic regression over all AV and traditional trips with a fare and a
+    distance, on ride type, cancellation, fare and distance together.
+    ``odds_ratio`` is per unit of the term, with its 95% interval; that of
+    'intercept' is the odds when all terms are 0.  A trip with several tickets
+    counts as one contact.  All values are null where the data have no unique
+    finite maximum, as when no trip was cancelled.
+    """
+    contacted = t.support_tickets.select("trip_id").where("trip_id is not null").distinct().withColumn("contacted", F.lit(1))
+    trips = t.trips.where(F.col("ride_type").isin("AV", "Traditional") & F.col("fare_amount").isNotNull() & F.col("distance_km").isNotNull())
+    terms = {
+        "av": (F.col("ride_type") == "AV").cast("int"),
+        "cancelled": F.coalesce(F.col("trip_status") == "cancelled", F.lit(False)).cast("int"),
+        "fare_amount": F.col("fare_amount"),
+        "distance_km": F.col("distance_km"),
+    }
+    rows = trips.select("trip_id", *(c.alias(name) for name, c in terms.items())).join(contacted, "trip_id", "left").fillna(0, ["contacted"])
+    fit = fit_logistic(stored(rows.drop("trip_id"), "trip-contacts"), "contacted", list(terms))
+    names = ["intercept", *terms]
+    if fit is None:
+        found = [(name, None, None, None) for name in names]
+    else:
+        found = [(name, *(math.exp(b + z * se) for z in (0, -1.96, 1.96))) for name, b, se in zip(names, fit.coefficients.tolist(), fit.standard_errors.tolist())]
+    return t.spark.createDataFrame(found, "term string, odds_ratio double, ci_low double, ci_high double")
+
+
+trip_contact_drivers_job = job(trip_contact_drivers)
 av_cost_change_drivers_job = job(av_cost_change_drivers)
 experiment_balance_check_job = job(experiment_balance_check)
 workflow_rollout_estimate_job = job(workflow_rollout_estimate)
