@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from itertools import accumulate
@@ -33,6 +34,9 @@ _PAIR = (1 << 60) - 1
 #: Words start at a blank after a character that isn't white space.
 _WORD = re.compile(r" [^ ]*(?:(?<!\S) [^ ]*)*")
 _BLANK_IN_WORD = re.compile(r"\s ")
+_SIGN = re.compile(r"([A-Za-z])([,.])(?= [^ ]|\Z)")
+#: Marks a sign that follows a word without a blank.  UTF-8 texts can't hold this code point.
+_AFTER_WORD = "\udc00"
 _LONG_WORD, _MOST_WORDS, _BLOCK_WORDS = 200, 600_000, 300_000
 
 
@@ -45,31 +49,26 @@ def token_ends(spans: Sequence[tuple[int, int]], pieces: Sequence[bytes]) -> lis
     return ends
 
 
-def links(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> list[int]:
-    """All pairs of tokens that overlap, in order; each is the stretch between two neighbouring cuts."""
-    found, i, j = [], 0, 0
+def align(a: Sequence[int], a_ends: Sequence[int], b: Sequence[int], b_ends: Sequence[int]) -> tuple[bytes, str]:
+    """All pairs of overlapping tokens in order, and the groups between common cuts as ``a1,a2|b1;a3|b2,b3``.
+
+    Each pair is the stretch between two neighbouring cuts.
+    """
+    links, groups, i, j, from_i, from_j = array("q"), [], 0, 0, 0, 0
     while i < len(a):
         link, end_a, end_b = a[i] << _ID_BITS | b[j], a_ends[i], b_ends[j]
-        if end_a <= end_b:
-            link, i = link | _A_ENDS, i + 1
-        if end_b <= end_a:
-            link, j = link | _B_ENDS, j + 1
-        found.append(link)
-    return found
-
-
-def groups(aligned: Sequence[int]) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids between the places where both tokenizers cut."""
-    out, a, b = [], [], []
-    for link in aligned:
-        if link & _A_ENDS:
-            a.append(str(link >> _ID_BITS & (1 << _ID_BITS) - 1))
-        if link & _B_ENDS:
-            b.append(str(link & (1 << _ID_BITS) - 1))
-        if link & _A_ENDS and link & _B_ENDS:
-            out.append(f"{','.join(a)}|{','.join(b)}")
-            a, b = [], []
-    return ";".join(out)
+        if end_a == end_b:
+            i, j = i + 1, j + 1
+            links.append(link | _A_ENDS | _B_ENDS)
+            groups.append(f"{a[from_i]}|{b[from_j]}" if i - from_i == j - from_j == 1 else f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
+            from_i, from_j = i, j
+        elif end_a < end_b:
+            i += 1
+            links.append(link | _A_ENDS)
+        else:
+            j += 1
+            links.append(link | _B_ENDS)
+    return links.tobytes(), ";".join(groups)
 
 
 class Aligner:
@@ -92,7 +91,10 @@ class Aligner:
         split = json.loads(definition)["pre_tokenizer"] or {}
         own = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         self.by_word = own and not any("▁" in p.lstrip("▁") for p in pieces)
-        self.known: dict[str, tuple[bytes, str] | None] = {}
+        self.signs: dict[str, tuple[bytes, str] | None] = {}
+        for sign in ",." if self.by_word and not any(re.search("[A-Za-z][,.]", p) for p in pieces) else "":
+            self.signs[_AFTER_WORD + sign] = align([self.a.token_to_id(sign)], [1], [pieces.index(sign)], [1])
+        self.known = dict(self.signs)
 
     def _align(self, words: list[str]) -> Iterator[tuple[bytes, str] | None]:
         """Links and groups of each word with a blank before it; None if its tokens don't give back its bytes."""
@@ -105,17 +107,20 @@ class Aligner:
                 yield None
                 continue
             # The second tokenizer adds the blank itself, so its spans don't count it.
-            spans_a, spans_b = x.offsets, [(start + (i > 0), end + 1) for i, (start, end) in enumerate(y["offsets"])]
-            if len(data) > len(word) + 1:
-                at = [0, *accumulate(len(c.encode()) for c in " " + word)]
-                spans_a, spans_b = ([(at[start], at[end]) for start, end in spans] for spans in (spans_a, spans_b))
-            found = links(a, token_ends(spans_a, pieces_a), b, token_ends(spans_b, pieces_b))
-            yield np.array(found, np.int64).tobytes(), groups(found)
+            if len(data) == len(word) + 1:  # one byte each, so the spans are the cuts
+                yield align(a, [end for _, end in x.offsets], b, [end + 1 for _, end in y["offsets"]])
+                continue
+            at = [0, *accumulate(len(c.encode()) for c in " " + word)]
+            spans_a = [(at[start], at[end]) for start, end in x.offsets]
+            spans_b = [(at[start + (i > 0)], at[end + 1]) for i, (start, end) in enumerate(y["offsets"])]
+            yield align(a, token_ends(spans_a, pieces_a), b, token_ends(spans_b, pieces_b))
 
     def words_of(self, text: str) -> list[str]:
-        """Parts of a text, each to be read with a blank before it."""
+        """Parts of a text: words, to be read with a blank before them, and commas and full stops right after words, marked as such."""
         if not self.by_word:
             return [text]
+        if self.signs:
+            text = _SIGN.sub(rf"\1 {_AFTER_WORD}\2", text)
         odd = _BLANK_IN_WORD.search(" " + text)
         words = [w[1:] for w in _WORD.findall(" " + text)] if odd else text.split(" ")
         # A blank at the end is no word: the second tokenizer adds none before an empty text.
@@ -128,7 +133,7 @@ class Aligner:
         words = self.words_of(text)
         new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > _MOST_WORDS:
-            self.known, new = {}, list(set(words))
+            self.known, new = dict(self.signs), list({*words} - {*self.signs})
         for at in range(0, len(new), 1000):
             self.known.update(zip(new[at : at + 1000], self._align(new[at : at + 1000])))
         found = [self.known[w] for w in words]
@@ -181,10 +186,12 @@ class _Block:
         """One row with the links of all words and how often each pair is linked, then one for each document."""
         sizes = np.array([len(x) // 8 for x in self.links], np.int64)
         times = np.bincount(np.concatenate([np.zeros(0, np.int32), *self.words]), minlength=len(sizes))
-        pairs, place = np.unique(np.frombuffer(b"".join(self.links), np.int64) & _PAIR, return_inverse=True)
+        own = np.frombuffer(b"".join(self.links), np.int64)
+        pairs, place = np.unique(own & _PAIR, return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, place, np.repeat(times, sizes))
-        yield self._batch([[self.name], [None], [b"".join(self.links)], [None], [sizes], [pairs], [counts]])
+        short = (place << 2 | own >> 60).astype(np.int32)
+        yield self._batch([[self.name], [None], [short.tobytes()], [None], [sizes], [pairs], [counts]])
         for at in range(0, len(self.ids), 1000):
             part = slice(at, at + 1000)
             n = len(self.ids[part])
@@ -215,14 +222,14 @@ def _aligned_blocks(df: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
 
 def _pair_counts(blocks: DataFrame) -> DataFrame:
-    """For each block the corpus-wide count of its id pairs, negative unless it is the highest of the second id."""
+    """For each block the corpus-wide counts of its id pairs, in the pairs' order; negative unless the highest of the second id."""
     found = blocks.where("pairs is not null").select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("x")).select("block", "x.pairs", "x.counts")
     totals = stored(found.groupBy("pairs").agg(F.sum("counts").alias("total")), "pair-counts")
     second = F.col("pairs").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     highest = totals.groupBy(second.alias("second")).agg(F.max("total").alias("highest"))
     marked = totals.withColumn("second", second).join(highest, "second").select("pairs", F.when(F.expr("total = highest"), F.col("total")).otherwise(-F.col("total")).alias("total"))
     own = found.select("block", "pairs").join(marked, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("pairs", "total"))).alias("own"))
-    return own.select("block", F.col("own.pairs").alias("pairs"), F.col("own.total").alias("counts"))
+    return own.select("block", F.col("own.total").alias("counts"))
 
 
 def align_tokenizers(df: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -245,7 +252,7 @@ def align_tokenizers(df: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     blocks = stored(_aligned_blocks(df, a_file, b_file), "aligned-blocks")
     heads = blocks.where("pairs is not null").drop("pairs", "counts").join(_pair_counts(blocks), "block", "left")
-    rows = heads.unionByName(blocks.where("pairs is null")).repartition("block").sortWithinPartitions("block", F.col("sizes").isNull())
+    rows = heads.unionByName(blocks.where("pairs is null").drop("pairs")).repartition("block").sortWithinPartitions("block", F.col("sizes").isNull())
     counted = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +262,7 @@ def align_tokenizers(df: DataFrame, a_file: str, b_file: str) -> DataFrame:
             for i in range(len(batch)):
                 data, sizes = batch.column("data")[i].as_py(), batch.column("sizes")[i]
                 if sizes.is_valid:
-                    words = _word_sums(np.frombuffer(data, np.int64), *(_numbers(batch.column(c)[i]) for c in ("sizes", "pairs", "counts")))
+                    words = _word_sums(np.frombuffer(data, np.int32), sizes.values.to_numpy(), batch.column("counts")[i])
                     continue
                 ids.append(batch.column("doc_id")[i].as_py())
                 sums.append(words[np.frombuffer(data, np.int32)].sum(axis=0))
@@ -266,16 +273,13 @@ def align_tokenizers(df: DataFrame, a_file: str, b_file: str) -> DataFrame:
     return map_batches(rows, add_up, f"doc_id long, {', '.join(f'{c} long' for c in counted)}, groups_sha256 string")
 
 
-def _numbers(row: pa.ListScalar) -> np.ndarray:
-    return row.values.to_numpy() if row.is_valid else np.zeros(0, np.int64)
-
-
-def _word_sums(own: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _word_sums(own: np.ndarray, sizes: np.ndarray, counts: pa.ListScalar) -> np.ndarray:
     """For each word: tokens of both kinds, groups, links, links with the highest count, and the sum of counts."""
-    a, b = own & _A_ENDS > 0, own & _B_ENDS > 0
-    count = totals[np.searchsorted(pairs, own & _PAIR)]
+    if not len(own):
+        return np.zeros((0, 6), np.int64)
+    a, b, count = own & 1 > 0, own & 2 > 0, counts.values.to_numpy()[own >> 2]
     columns = np.stack([a, b, a & b, np.ones(len(own), bool), count > 0, np.abs(count)], axis=1).astype(np.int64)
-    return np.add.reduceat(columns, np.cumsum(sizes) - sizes) if len(sizes) else columns
+    return np.add.reduceat(columns, np.cumsum(sizes) - sizes)
 
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

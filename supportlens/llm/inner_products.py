@@ -120,8 +120,6 @@ def top_inner_products(df: DataFrame, is_query: Column, *, k: int = 5, query_blo
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best matches of every fiftieth embedding, on components in steps of 1/256."""
     finite = "vector is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('Infinity'))"
-    embeddings = read_table(spark, data_dir, "embeddings")
-    vector = next(f.name for f in embeddings.schema.fields if f.dataType.typeName() == "array")
-    whole = embeddings.select("vec_id", F.col(vector).cast("array<double>").alias("vector")).where(finite)
+    whole = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(finite)
     steps = whole.withColumn("vector", F.transform("vector", lambda x: F.floor(256 * x)))
     return top_inner_products(steps, F.col("vec_id") % 50 == 0)

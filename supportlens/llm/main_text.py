@@ -138,6 +138,7 @@ def _unimportant_branches(pages: DataFrame, least: float) -> DataFrame:
     open_blocks = F.filter("blocks", lambda b: b["branch"].isNotNull())
     texts = F.array_distinct(F.transform(open_blocks, lambda b: F.struct(b["branch"].alias("branch"), F.xxhash64(b["text"]).alias("text"), b["linked"].alias("linked"))))
     different = pages.select("host", F.xxhash64("blocks").alias("content"), texts.alias("texts")).dropDuplicates(["host", "content"])
+    different = stored(different, "page-branches")
     of_text = different.select("host", F.explode("texts").alias("b")).groupBy("host", "b.branch", "b.text").agg(F.count("*").alias("n"), F.avg("b.linked").alias("linked"))
     of_branch = different.select("host", F.explode(F.array_distinct("texts.branch")).alias("branch")).groupBy("host", "branch").agg(F.count("*").alias("pages"))
     joined = of_text.join(of_branch, ["host", "branch"])
@@ -159,7 +160,8 @@ def extract_main_text(pages: DataFrame, *, least_importance: float = 0.3, spread
     Pages of a host are dealt to ``spread`` keys, so a large site isn't one task.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
-    parsed = stored(_parsed(pages).withColumn("host", host), "page-blocks")
+    # Pages are parsed again for the result, as storing the texts of all blocks would double the disk used.
+    parsed = _parsed(pages).withColumn("host", host)
     removed = _unimportant_branches(parsed, least_importance).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     joined = parsed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(spread)).cast("int")).join(removed, ["host", "part"], "left")
     wanted = F.filter("blocks", lambda b: b["branch"].isNull() | ~F.coalesce(F.array_contains("removed", b["branch"]), F.lit(False)))

@@ -201,7 +201,15 @@ def _is_passage(run: bytes) -> bool:
     return len(run) >= PASSAGE_BYTES or len(run.split()) >= PASSAGE_WORDS
 
 
-def _without_ranges(documents: DataFrame, ranges: DataFrame, wanted: Callable[[bytes], bool]) -> DataFrame:
+def _joined(parts: Sequence[bytes], between_words: bytes) -> bytes:
+    """The parts in a row, with ``between_words`` wherever two words would run together."""
+    out = b""
+    for part in filter(None, parts):
+        out += (b"" if not out or out[-1:].isspace() or part[:1].isspace() else between_words) + part
+    return out
+
+
+def _without_ranges(documents: DataFrame, ranges: DataFrame, wanted: Callable[[bytes], bool], between_words: bytes) -> DataFrame:
     own = ranges.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +224,7 @@ def _without_ranges(documents: DataFrame, ranges: DataFrame, wanted: Callable[[b
                     else:
                         runs.append([x["start"], x["end"]])
                 runs = [(start, end) for start, end in runs if wanted(text[start:end])]
-                kept.append(b"".join(text[a:b] for a, b in zip([0, *(end for _, end in runs)], [*(start for start, _ in runs), len(text)])))
+                kept.append(_joined([text[a:b] for a, b in zip([0, *(end for _, end in runs)], [*(start for start, _ in runs), len(text)])], between_words))
                 removed.append(sum(end - start for start, end in runs))
                 spans.append(len(runs))
             yield pa.RecordBatch.from_arrays(
@@ -231,7 +239,13 @@ def _without_ranges(documents: DataFrame, ranges: DataFrame, wanted: Callable[[b
 
 
 def remove_repeated_passages(
-    df: DataFrame, *, length: int = 400, large_group: int = 50_000, carry: Sequence[str] = (), wanted: Callable[[bytes], bool] = bool
+    df: DataFrame,
+    *,
+    length: int = 400,
+    large_group: int = 50_000,
+    carry: Sequence[str] = (),
+    wanted: Callable[[bytes], bool] = bool,
+    between_words: bytes = b"",
 ) -> DataFrame:
     """Cut every byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
@@ -242,16 +256,19 @@ def remove_repeated_passages(
     Strings overlap freely, never cross documents, and are judged on the
     input, so all copies go.  Null and empty texts, and texts shorter than
     ``length``, lose nothing.  Runs of covered bytes for which ``wanted`` is
-    false stay.
+    false stay.  ``between_words`` goes where a cut would join two words; it
+    isn't counted.  Repeated rows are copies of each other and lose what they share.
 
     Anchors with over ``large_group`` different contexts are split: their
     strings are counted one by one instead of being scanned in one task.
     """
     documents = df.select("doc_id", "text", *carry, F.xxhash64("doc_id", "text").alias("row"))
     texts = documents.select("row", "text")
-    anchors = stored(_all_anchors(texts, length), "anchors")
-    groups = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-    repeated = stored(anchors.join(groups.where("n > 1"), "anchor").withColumn("alike", F.expr("low = high")).drop("n", "low", "high"), "repeated-anchors")
+    # Most anchors occur once.  Counting the hashes alone first keeps the rest of them out of the shuffle's output.
+    often = _all_anchors(texts, length).groupBy("anchor").count().where("count > 1").select("anchor")
+    anchors = stored(_all_anchors(texts, length).join(often, "anchor"), "repeated-anchors")
+    groups = anchors.groupBy("anchor").agg((F.min("context") == F.max("context")).alias("alike"))
+    repeated = stored(anchors.join(groups, "anchor"), "compared-anchors")
 
     mixed = repeated.where("not alike")
     contexts = stored(
@@ -268,7 +285,7 @@ def remove_repeated_passages(
     if not large.isEmpty():
         places = stored(places, "context-bytes")
         whole = whole.union(_repeats_by_count(places.where("large"), length))
-    return _without_ranges(documents, whole.union(_repeats_in_contexts(places.where("not large"), length)), wanted)
+    return _without_ranges(documents, whole.union(_repeats_in_contexts(places.where("not large"), length)), wanted, between_words)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +298,13 @@ def with_repeats_cut(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """``docs`` with repeated passages cut from their texts; documents of which nothing is left go.
 
     Repeats are looked for from the fewest bytes that 51 words can have, and
-    cut if they have over 50 words, or 400 bytes in fewer words.
+    cut if they have over 50 words, or 400 bytes in fewer words.  A cut between two
+    words leaves a blank.
     Characters that a cut has split are dropped, and so are replacement
     characters (U+FFFD) in a text with cuts.  Null texts become empty, and
     ``n_chars`` follows the new text.
     """
-    cut = remove_repeated_passages(docs, length=_LEAST_PASSAGE, carry=[c for c in docs.columns if c not in ("doc_id", "text")], wanted=_is_passage)
+    cut = remove_repeated_passages(docs, length=_LEAST_PASSAGE, carry=[c for c in docs.columns if c not in ("doc_id", "text")], wanted=_is_passage, between_words=b" ")
     text = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("\uFFFD"), F.lit(""))).otherwise(text)
     left = cut.where("n_bytes = 0 or n_removed < n_bytes").withColumn("text", text)
