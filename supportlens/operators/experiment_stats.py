@@ -52,7 +52,12 @@ def arm_moments(df: DataFrame, metrics: list[str], by=(), arm: str = ARM) -> Dat
             F.avg(v).alias(f"mean{k}"),
             F.var_samp(v).alias(f"var{k}"),
         ]
-    return long.groupBy(*by, "metric").agg(*aggs)
+    found = long.groupBy(*by, "metric").agg(*aggs)
+    if by:
+        return found
+    # Every metric keeps its row, even without any outcome.
+    names = df.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    return names.join(found, "metric", "left").fillna(0, ["n0", "n1"])
 
 
 def _nonzero(count: str) -> Column:

@@ -17,6 +17,7 @@ from ..operators.adjustments import REFUND, adjustment_totals, dedup_adjustments
 from ..operators.events import labor_units
 from ..operators.facts import cost_sixtieths, ticket_facts
 from .base import Tables, group_columns, job
+from .support_kpis import distinct_trips
 
 MONEY = DecimalType(20, 2)
 
@@ -76,9 +77,9 @@ def trip_cost_sixtieths(t: Tables) -> DataFrame:
 
 
 def cost_per_1000_trips(t: Tables, by=("ride_type",)) -> DataFrame:
-    """Support cost per 1,000 trips per group of trips; trips without tickets count."""
+    """Support cost per 1,000 trips per group of trips; trips without tickets count, copies of a trip once."""
     by = group_columns(by)
-    trips = t.trips.select("trip_id", *by).join(trip_cost_sixtieths(t), "trip_id", "left")
+    trips = distinct_trips(t.trips, by).join(trip_cost_sixtieths(t), "trip_id", "left")
     out = trips.groupBy(*by).agg(
         F.count("trip_id").alias("total_trips"),
         F.coalesce(F.sum("cost60"), F.lit(0)).alias("cost60"),

@@ -45,13 +45,10 @@ def table_row_counts(t: Tables, tables=TABLE_NAMES) -> DataFrame:
 
 
 def schema_profile(t: Tables, tables=TABLE_NAMES) -> DataFrame:
-    """One row per (table, column): position, name, Spark type, row and column counts."""
+    """One row per (table, column) as stored: position, name, Spark type, row and column counts."""
     spark = t.spark
-    layout = [
-        (n, i + 1, f.name, f.dataType.simpleString(), len(t.table(n).schema.fields))
-        for n in tables
-        for i, f in enumerate(t.table(n).schema.fields)
-    ]
+    stored = {n: t.stored_schema(n).fields for n in tables}
+    layout = [(n, i + 1, f.name, f.dataType.simpleString(), len(fields)) for n, fields in stored.items() for i, f in enumerate(fields)]
     schema = StructType(
         [
             StructField("table_name", StringType()),

@@ -31,8 +31,8 @@ EXPECTED_AGENTLESS_TYPE = "customer_reply"
 
 
 def _keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """The non-null keys of a referenced table with a match flag (keys are unique)."""
-    return df.where(F.col(key).isNotNull()).select(F.col(key), F.lit(True).alias(flag))
+    """The non-null keys of a referenced table, each once, with a match flag."""
+    return df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
 
 
 def _matched(frame: DataFrame, col: str, ref: DataFrame, ref_key: str, flag: str) -> DataFrame:

@@ -35,14 +35,20 @@ def tickets_per_trip(t: Tables) -> DataFrame:
     )
 
 
+def distinct_trips(trips: DataFrame, by) -> DataFrame:
+    """Each trip id once, with its ``by`` columns; of differing copies the smallest values."""
+    columns = F.min(F.struct(F.lit(0).alias("_"), *by)).alias("of")
+    return trips.groupBy("trip_id").agg(columns).select("trip_id", *(F.col(f"of.{c}").alias(c) for c in by))
+
+
 def contact_rate(t: Tables, by=()) -> DataFrame:
     """Tickets matched to a trip per 1,000 trips, over all trips of each group.
 
-    Trips without tickets stay in the denominator; tickets with a null or
+    Trips without tickets stay in the denominator, and copies of a trip count once; tickets with a null or
     unknown trip id are not contacts.
     """
     by = group_columns(by)
-    trips = t.trips.select("trip_id", *by).join(tickets_per_trip(t), "trip_id", "left")
+    trips = distinct_trips(t.trips, by).join(tickets_per_trip(t), "trip_id", "left")
     out = trips.groupBy(*by).agg(
         F.coalesce(F.sum("ticket_rows"), F.lit(0)).cast("long").alias("support_contacts"),
         F.count("trip_id").alias("trips"),

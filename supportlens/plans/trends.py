@@ -94,7 +94,7 @@ def cost_growth_decomposition(t: Tables) -> DataFrame:
     """Month-over-month change in support cost split into a volume and a rate part.
 
     With C = trips × c (c = cost per trip): ΔC = Δtrips × c_prev (volume)
-    + trips × Δc (rate), an exact split.  The window runs over the monthly
+    + trips × Δc (rate), an exact split.  Months after one without trips are left out.  The window runs over the monthly
     rows of a ride type, a few per year.
     """
     monthly = trip_group_kpis(_with_month(t), t, ["month", "ride_type"]).where(
@@ -111,12 +111,14 @@ def cost_growth_decomposition(t: Tables) -> DataFrame:
         per_trip.cast("double").alias("cost_per_trip"),
     ).withColumns(
         {
+            "prev_month": F.lag("month").over(w),
             "prev_trips": F.lag("trips").over(w),
             "prev_cost": F.lag("cost").over(w),
             "prev_cost_per_trip": F.lag("cost_per_trip").over(w),
         }
     )
-    return steps.where(F.col("prev_trips").isNotNull()).select(
+    month_before = F.date_format(F.add_months(F.to_date("month", "yyyy-MM"), -1), "yyyy-MM")
+    return steps.where(F.col("prev_month") == month_before).select(
         "ride_type",
         "month",
         "trips",

@@ -30,7 +30,6 @@ _READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -66,9 +65,13 @@ def parse_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in columns})
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headered CSV folder under ``table``'s declared schema, by position."""
-    raw = spark.read.options(**_READ_OPTIONS).schema(_text_schema(table)).csv(path)
+def read_csv_table(spark: SparkSession, path: str, table: str, *, line_breaks: bool = False) -> DataFrame:
+    """Read a headered CSV folder under ``table``'s declared schema, by position.
+
+    Large files are read by several tasks.  Set ``line_breaks`` if quoted values
+    hold line breaks; then each file is one task.
+    """
+    raw = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks).schema(_text_schema(table)).csv(path)
     declared = schema_of(table)
     stamps = [f.name for f in declared.fields if isinstance(f.dataType, TimestampNTZType)]
     return parse_timestamps(raw, stamps).select(*declared.fieldNames())
@@ -88,16 +91,17 @@ def export_tables(frames: dict[str, DataFrame], out_root: str) -> DataFrame:
 
 
 def ingest_tables(
-    spark: SparkSession, csv_root: str, out_root: str, tables=TABLE_NAMES
+    spark: SparkSession, csv_root: str, out_root: str, tables=TABLE_NAMES, *, line_breaks: bool = False
 ) -> DataFrame:
     """Load ``<csv_root>/<table>/`` CSV folders and write typed parquet tables.
 
     Writes ``<out_root>/<table>.parquet`` for each table and reports the data
-    rows read (header excluded), observed while writing.
+    rows read (header excluded), observed while writing.  ``line_breaks`` as in
+    :func:`read_csv_table`.
     """
     counts = {}
     for name in tables:
-        df = read_csv_table(spark, f"{csv_root}/{name}", name)
+        df = read_csv_table(spark, f"{csv_root}/{name}", name, line_breaks=line_breaks)
         seen = Observation(f"ingest_{name}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             f"{out_root}/{name}.parquet"

@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .schemas import TABLE_NAMES, schema_of
 
@@ -35,6 +36,12 @@ class Tables:
             )
         return self._cache[name]
 
+    def stored_schema(self, name: str) -> StructType:
+        """The columns and types of the table's files, which may differ from the declared ones."""
+        if name in self.overrides:
+            return self.overrides[name].schema
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet").schema
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle with some tables swapped for other DataFrames."""
         return Tables(self.spark, self.root, {**self.overrides, **frames})
@@ -57,13 +64,15 @@ def tables_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Tab
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written work tables.
 
-    It is the folder named by ``spark.checkpoint.dir``.  Only when that is
-    unset does it fall back to a folder under the SQL warehouse, and it then
-    registers that folder as the checkpoint folder too.
+    It is the folder named by ``spark.checkpoint.dir``.  Only a local session may
+    leave that unset: it then uses a folder under its SQL warehouse, and
+    registers it as the checkpoint folder too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_supportlens_work"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
