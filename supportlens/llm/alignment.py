@@ -27,6 +27,7 @@ from .frames import map_batches, read_table, stored
 #: Byte-level tokenizers write bytes that don't print as the characters from U+0100 on, in order.
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_OF = {chr(b): b for b in range(256) if b not in _UNPRINTED} | {chr(256 + i): b for i, b in enumerate(_UNPRINTED)}
+_BLANK = next(c for c, b in _BYTE_OF.items() if b == 32)
 
 #: A link is one number: the first tokenizer's id, the second's, and whether either token ends here.
 _ID_BITS, _A_ENDS, _B_ENDS = 30, 1 << 60, 1 << 61
@@ -89,7 +90,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         split = json.loads(definition)["pre_tokenizer"] or {}
-        own = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        own = not json.loads(definition)["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
         self.by_word = own and not any("▁" in p.lstrip("▁") for p in pieces)
         self.signs: dict[str, tuple[bytes, str] | None] = {}
         for sign in ",." if self.by_word and not any(re.search("[A-Za-z][,.]", p) for p in pieces) else "":
@@ -98,20 +99,29 @@ class Aligner:
 
     def _align(self, words: list[str]) -> Iterator[tuple[bytes, str] | None]:
         """Links and groups of each word with a blank before it; None if its tokens don't give back its bytes."""
-        first = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
+        plain = [self.by_word and w.isascii() and w.isalpha() for w in words]  # never split before merging
+        others = iter(self.a.encode_batch([" " + w for w, x in zip(words, plain) if not x], add_special_tokens=False))
+        tokenize = self.a.model.tokenize
         second = self.b.encode(words, return_type="offset_mapping", num_threads=1)
-        for word, x, y in zip(words, first, second):
-            data, a, b = b" " + word.encode(), x.ids, y["ids"]
+        for word, is_plain, y in zip(words, plain, second):
+            if is_plain:
+                tokens = tokenize(_BLANK + word)
+                # These spans count bytes, two for the sign that stands for the blank.
+                a, spans_a = [t.id for t in tokens], [(max(0, t.offsets[0] - 1), t.offsets[1] - 1) for t in tokens]
+            else:
+                x = next(others)
+                a, spans_a = x.ids, x.offsets
+            data, b = b" " + word.encode(), y["ids"]
             pieces_a, pieces_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
             if b"".join(pieces_a) != data or b"".join(pieces_b) != data:
                 yield None
                 continue
             # The second tokenizer adds the blank itself, so its spans don't count it.
             if len(data) == len(word) + 1:  # one byte each, so the spans are the cuts
-                yield align(a, [end for _, end in x.offsets], b, [end + 1 for _, end in y["offsets"]])
+                yield align(a, [end for _, end in spans_a], b, [end + 1 for _, end in y["offsets"]])
                 continue
             at = [0, *accumulate(len(c.encode()) for c in " " + word)]
-            spans_a = [(at[start], at[end]) for start, end in x.offsets]
+            spans_a = [(at[start], at[end]) for start, end in spans_a]
             spans_b = [(at[start + (i > 0)], at[end + 1]) for i, (start, end) in enumerate(y["offsets"])]
             yield align(a, token_ends(spans_a, pieces_a), b, token_ends(spans_b, pieces_b))
 
