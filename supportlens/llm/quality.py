@@ -16,8 +16,6 @@ from .textbytes import utf8_bytes
 #: Bytes in a chunk, and how far apart chunks start; chunks overlap by the difference.
 CHUNK, STEP = 256, 240
 WIDTH, FILTERS = 5, 16
-#: Bytes of text that training holds in memory; above, it takes fewer texts, never parts of them.
-_TRAINING_BYTES = 1 << 27
 
 
 def _chunk_starts(n: int) -> np.ndarray:
@@ -114,9 +112,12 @@ class ByteNetwork:
         return [taps + 1e-5 * self.taps, back.sum(axis=0), x.T @ error + 1e-4 * self.weights, error.sum(keepdims=True)]
 
 
-def fit_quality(sample: DataFrame) -> ByteNetwork:
+def fit_quality(sample: DataFrame, most_bytes: int = 1 << 27) -> ByteNetwork:
     """Fit on (doc_id, text, label), with all chunks of each text, as in scoring.
 
+    Training holds its texts in memory.  If they have more than ``most_bytes``
+    together, it takes a share of the texts, chosen by a hash of ``doc_id``,
+    and never parts of them.
     With labels of one kind only, or none, all scores stay near their share.
     """
 
@@ -129,8 +130,8 @@ def fit_quality(sample: DataFrame) -> ByteNetwork:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("label"), pa.array(out, pa.binary())], ["doc_id", "label", "chunks"])
 
     size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > _TRAINING_BYTES:
-        sample = sample.where(F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(10_000)) < 10_000 * _TRAINING_BYTES // size)
+    if size > most_bytes:
+        sample = sample.where(F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(10_000)) < 10_000 * most_bytes // size)
     rows = sorted(map_batches(sample, cut, "doc_id long, label double, chunks binary").collect(), key=lambda r: (r.doc_id, r.chunks))
     y = np.array([r.label for r in rows], np.float32)
     network = ByteNetwork.start(float(np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)))
@@ -158,9 +159,12 @@ def score_quality(df: DataFrame, network: ByteNetwork) -> DataFrame:
     return map_batches(rest, score, f"{schema}, score double")
 
 
-def document_quality(spark: SparkSession, data_dir: str, training_rows: int = 3000) -> DataFrame:
-    """Quality of all documents, learned from the labels outside a held-out fifth."""
+def document_quality(spark: SparkSession, data_dir: str, training_rows: int = 3000, training_bytes: int = 1 << 27) -> DataFrame:
+    """Quality of all documents, learned from the labels outside a held-out fifth.
+
+    ``training_rows`` and ``training_bytes`` bound the labelled texts that the network is fitted on.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     sample = labelled_sample(documents, read_table(spark, data_dir, "labels"), "quality", id_remainder(5) != 0, training_rows)
-    scored = score_quality(documents, fit_quality(sample))
+    scored = score_quality(documents, fit_quality(sample, training_bytes))
     return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -136,3 +136,11 @@ def test_classifiers_without_labels_still_score(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "you idiot")], "doc_id long, text string")
     assert {r.score for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(sample)).collect()} == {0.0}
     assert quality.score_quality(df, quality.fit_quality(sample)).where("score between 0 and 1").count() == 3
+
+
+def test_quality_training_takes_whole_texts_within_its_bound(spark):
+    # Made up: all texts together have twice the allowed bytes.
+    rows = [(i, ("good words " if i % 2 else "#### ") * 100, float(i % 2)) for i in range(40)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label double")
+    scored = quality.score_quality(sample, quality.fit_quality(sample, most_bytes=16_000))
+    assert scored.where("score between 0 and 1").count() == len(rows)
