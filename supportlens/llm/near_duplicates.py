@@ -7,7 +7,7 @@ Documents that agree in a band of four values are compared on their full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from .textbytes import mix, utf8_bytes, word_hashes
 PERMUTATIONS = 64
 #: At similarity 0.8 a pair misses all 32 bands of four with a chance of 5e-8.
 BAND_ROWS = 4
+#: At similarity 0.8 a pair agrees in fewer of the 128 values with a chance of 2e-8.
+LEAST_AGREEMENT = 76
 
 _DRAWS = np.random.default_rng(88).integers(0, 2**32, (2, PERMUTATIONS), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
@@ -37,15 +39,20 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield np.unique(mix(shingles, 2 + min(width, len(own))))
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    """One key for each band of the signature."""
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """The smallest and the largest value of each permutation."""
     least, most = np.full(PERMUTATIONS, 2**32 - 1, np.uint32), np.zeros(PERMUTATIONS, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 2048):
         values = short[i : i + 2048, None] * _FACTORS + _SHIFTS
         np.minimum(least, values.min(axis=0), out=least)
         np.maximum(most, values.max(axis=0), out=most)
-    bands = np.concatenate([least, most]).astype(np.uint64).reshape(-1, BAND_ROWS)
+    return np.concatenate([least, most])
+
+
+def _bands(signature: np.ndarray) -> np.ndarray:
+    """One key for each band of the signature."""
+    bands = signature.astype(np.uint64).reshape(-1, BAND_ROWS)
     keys = np.arange(len(bands), dtype=np.uint64)
     for column in bands.T:
         keys = mix(keys, 3) + column
@@ -62,7 +69,7 @@ def _signatures(df: DataFrame, width: int) -> DataFrame:
             for s in _shingle_sets(batch, width):
                 sizes.append(len(s))
                 prints.append([mix(s, 5).sum(dtype=np.uint64), mix(s, 6).sum(dtype=np.uint64)])
-                bands.append(_bands(s) if len(s) else np.zeros(0, np.int64))
+                bands.append(_bands(_signature(s)) if len(s) else np.zeros(0, np.int64))
             a, b = np.array(prints, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(bands, pa.list_(pa.int64()))],
@@ -73,12 +80,15 @@ def _signatures(df: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(df: DataFrame, width: int) -> DataFrame:
+    """The shingles of each document, and the last byte of each value of its signature."""
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in _shingle_sets(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            sets = list(_shingle_sets(batch, width))
+            columns = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([_signature(s).astype(np.uint8).tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "shingles", "signature"])
 
-    return map_batches(df.select(F.col("doc_id").cast("long").alias("id"), "text"), build, "id long, shingles array<long>")
+    return map_batches(df.select(F.col("doc_id").cast("long").alias("id"), "text"), build, "id long, shingles array<long>, signature binary")
 
 
 def _similar_enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -93,8 +103,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(_similar_enough(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
 
-def _components_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the index of the first one that links within the block lead to."""
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the index of the first one that links lead to."""
+    first = np.arange(len(linked))
+    while True:
+        lower = np.where(linked, first, len(linked)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets are similar enough to which."""
     owner, sizes = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([len(x) for x in sets])
     _, shingle, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     kept = seen[shingle] > 1
@@ -108,45 +128,79 @@ def _components_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         has[owner[part], shingle[part] - at] = 1
         shared += has @ has.T
     np.fill_diagonal(shared, sizes)
-    linked = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes - shared.astype(np.int64))
-    first = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, first, len(sets)).min(axis=1)
-        if (lower == first).all():
-            return first
-        first = lower
+    return 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes - shared.astype(np.int64))
+
+
+def _similar_signatures(signatures: list[np.ndarray], least: int) -> np.ndarray:
+    """Which of the signatures agree in ``least`` places or more."""
+    values = np.stack(signatures)
+    if len(values) <= 64:  # most groups are small
+        return (values[:, None] == values).sum(axis=2) >= least
+    agree = np.zeros((len(values), len(values)), np.uint8)
+    for place in np.ascontiguousarray(values.T):
+        agree += place[:, None] == place
+    return agree >= least
 
 
-def _links_in_families(families: DataFrame, sets: DataFrame, percent: int, block: int = 256) -> DataFrame:
-    """Links (a, b) that connect whatever is similar enough within each family (id, component)."""
-    counts = families.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    dealt = families.join(counts, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    dealt = dealt.select("id", "component", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-    keys = [F.col("component").alias("family"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    rows = dealt.select("id", *keys).join(sets, "id").select("family", "low", "high", "id", "shingles")
+def _links_in_groups(members: DataFrame, values: DataFrame, similar: Callable[[list[np.ndarray]], np.ndarray], block: int) -> DataFrame:
+    """Links (a, b) that connect whatever is similar within each group.
+
+    Takes ``members`` (id, group) and ``values`` (id, value).  Groups of more
+    than ``block`` members are dealt into blocks, and every two blocks meet.
+    """
+    counts = members.groupBy("group").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    dealt = members.join(counts, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = dealt.select("id", "group", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    keys = [F.col("group"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    rows = dealt.select("id", *keys).join(values, "id").select("group", "low", "high", "id", "value")
+    binary = dict(values.dtypes)["value"] == "binary"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, own = None, [], []
+        current, ids, own, found = None, [], [], []
+
+        def close() -> None:
+            if len(own) > 1:
+                found.extend((ids[i], ids[j]) for j, i in enumerate(_first_reached(similar(own)).tolist()) if i != j)
 
         def links() -> pa.RecordBatch:
-            first = _components_in_block(own, percent) if own else np.zeros(0, int)
-            pairs = [(ids[i], ids[j]) for j, i in enumerate(first.tolist()) if i != j]
-            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            names = zip(*(batch.column(c).to_pylist() for c in ("family", "low", "high")))
-            for key, node, shingles in zip(names, batch.column("id").to_pylist(), batch.column("shingles")):
+            names = zip(*(batch.column(c).to_pylist() for c in ("group", "low", "high")))
+            for key, node, value in zip(names, batch.column("id").to_pylist(), batch.column("value")):
                 if key != current:
-                    yield links()
+                    close()
                     current, ids, own = key, [], []
                 ids.append(node)
-                own.append(shingles.values.to_numpy())
+                own.append(np.frombuffer(value.as_py(), np.uint8) if binary else value.values.to_numpy())
+            yield links()
+            found.clear()
+        close()
         yield links()
 
-    ordered = rows.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "id")
+    ordered = rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
     return map_batches(ordered, compare, "a long, b long")
 
 
+def _unsettled_families(entries: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents (id, group) that may have links beyond the ``known`` components.
+
+    Buckets (id, key) also bring unlike documents together.  In a large corpus
+    chains of such buckets connect most short texts, so only documents with
+    similar signatures form a family.
+    """
+
+    def apart(df: DataFrame, key: str) -> DataFrame:
+        labels = df.join(known, "id", "left").select(key, F.coalesce("component", "id").alias("component"))
+        return df.join(labels.groupBy(key).agg((F.min("component") < F.max("component")).alias("apart")).where("apart"), key).select("id", F.col(key).alias("group"))
+
+    still_open = stored(apart(entries, "key"), "open-buckets")
+    # Other similarities keep the same distance to the agreement that they lead to expect.
+    least = LEAST_AGREEMENT - round((80 - percent) * 2 * PERMUTATIONS / 100)
+    alike = _links_in_groups(still_open, sets.select("id", F.col("signature").alias("value")), lambda own: _similar_signatures(own, least), 1024)
+    return stored(apart(connected_components(alike).withColumnRenamed("component", "family"), "family"), "families")
+
+
 def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -158,10 +212,10 @@ def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> Data
     stay alone.  A row without doc_id has no component and is kept.
 
     Equal sets become one node first.  In every bucket of a band all nodes are
-    then compared with one of them, the leader.  Documents whose buckets still
-    hold several components are compared with all others that buckets connect
-    them to, in blocks of bounded size that return a link for each document at
-    most.  So no group grows to rows for all its pairs.
+    then compared with one of them, the leader.  Where buckets still hold several
+    components, documents with similar signatures are compared with each other, in
+    blocks of bounded size that return a link for each document at most.  So no
+    group grows to rows for all its pairs.
     """
     documents = df.select("doc_id", "text")
     signed = stored(_signatures(documents, width), "signatures")
@@ -180,12 +234,9 @@ def near_duplicates(df: DataFrame, *, width: int = 5, percent: int = 80) -> Data
     stars = entries.join(leaders, "key").where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     links = stored(_confirmed(stars.distinct(), sets, percent), "links")
 
-    labelled = entries.join(connected_components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = F.min("component") < F.max("component")
-    open_keys = labelled.groupBy("key").agg(apart.alias("apart"), F.min("id").alias("first")).where("apart").select("key", "first")
-    still_open = stored(labelled.join(open_keys, "key").select("id", "first").distinct(), "open-buckets")
-    families = connected_components(still_open.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    groups = connected_components(links.union(_links_in_families(families, sets, percent)))
+    families = _unsettled_families(entries, connected_components(links), sets, percent)
+    within = _links_in_groups(families, sets.select("id", F.col("shingles").alias("value")), lambda own: _similar_sets(own, percent), 256)
+    groups = connected_components(links.union(within))
 
     labels = nodes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("of_set"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_set", "doc_id"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from supportlens.llm.decontamination import contaminated, tiles, without_benchmark_passages
-from supportlens.llm.near_duplicates import near_duplicates, without_near_duplicates
+from supportlens.llm.near_duplicates import _full_sets, _unsettled_families, near_duplicates, without_near_duplicates
 from supportlens.llm.repeated_passages import remove_repeated_passages, with_repeats_cut
 
 SCHEMA = "doc_id long, text string, lang string, component_id string"
@@ -52,6 +52,16 @@ def test_near_duplicate_groups_equal_brute_force(spark, width):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_buckets_of_unlike_texts_make_no_family(spark):
+    draw = random.Random(4)
+    rows = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(40)]  # made up for the test
+    rows.append(rows[0] + " more")
+    entries = spark.createDataFrame([(i, key) for i in range(len(rows)) for key in (i, i + 1)] + [(0, -1), (40, -1)], "id long, key long")
+    known = spark.createDataFrame([], "id long, component long")
+    found = _unsettled_families(entries, known, _full_sets(frame(spark, rows), 2), 80)
+    assert sorted(map(tuple, found.collect())) == [(0, 0), (40, 0)]
+
+
 def test_near_duplicates_of_no_rows_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")
