@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from ..sources.tables import stored
 
 _LOW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+#: A task that sorts this many narrow rows needs a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+#: A sketch is off by one position in _ACCURACY at most; the margin is five times that.
+_ACCURACY, _MARGIN = 10_000, 0.0005
+#: Smaller groups are sorted whole; there the margin would be a few positions.
+_SMALL_GROUP = 20_000
 
 
 def _null_safe_on(
@@ -79,59 +85,64 @@ def with_positions(
     return joined.withColumn(name, pos).drop("__tie", "__id", "__part", "__local", "__first", "__before")
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys``, over so many tasks that each gets ``ROWS_PER_TASK`` of its ``rows`` on average.
+
+    Joins and windows on these keys keep that number.  Where the session's
+    number of partitions is enough, ``df`` stays as it is.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df
+
+
+def _counts_near_quantiles(vals: DataFrame, probs: list[float], groups: list[str]) -> DataFrame:
+    """Per group and value ``__v``: ``__rows`` of the ``n`` rows, with values far from all quantiles drawn together.
+
+    A sketch gives bounds around each quantile.  Values outside stand under the
+    next bound below them, so all positions near the quantiles stay right.
+    """
+    v, k = F.col("__v"), len(probs)
+    edges = [min(max(p + side * _MARGIN, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    sketch = F.percentile_approx(F.nanvl("__v", F.lit(float("inf"))), edges, _ACCURACY)
+    bounds = stored(vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), sketch.alias("edges")), "quantile-bounds")
+    # NaN is above all numbers.
+    lows = [F.col("edges")[i] if edges[i] > 0 else F.lit(float("-inf")) for i in range(k)]
+    highs = [F.when(F.col("edges")[i] < float("inf"), F.col("edges")[i]).otherwise(float("nan")) if edges[i] < 1 else F.lit(float("nan")) for i in range(k, 2 * k)]
+    inside = F.col("n") < _SMALL_GROUP
+    for low, high in zip(lows, highs):
+        inside = inside | ((v >= low) & (v <= high))
+    below = F.greatest(F.lit(float("-inf")), F.lit(None).cast("double"), *(F.when(high < v, high) for high in highs))
+    found = vals.alias("v").join(bounds.alias("b"), _null_safe_on("v", "b", groups))
+    found = found.select(*(F.col(f"v.{g}").alias(g) for g in groups), "n", F.when(inside, v).otherwise(below).alias("__v"))
+    return found.groupBy(*groups, "n", "__v").agg(F.count(F.lit(1)).alias("__rows"))
+
+
 def exact_quantiles(
     df: DataFrame, value: str, probs: list[float], groups: list[str] = ()
 ) -> DataFrame:
     """Per group: linearly interpolated quantiles at position p·(n−1) of the sorted values.
 
-    Only the two order statistics around each quantile are read back, so no
-    group's values are ever buffered in one place.  Output columns are
-    ``q_<index>`` in the order of ``probs``, plus ``n``.
+    Only values near the quantiles are sorted, so no task holds a group's
+    values, however many there are.  Output columns are ``q_<index>`` in the
+    order of ``probs``, plus ``n``.
     """
     groups = list(groups)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("__v"))
-    # The ranking reads its input several times (sampling for the range
-    # bounds, counts, the rows themselves), so it is computed once.
-    vals = stored(vals, "quantile-input")
-    ranked = with_positions(vals, ["__v"], groups, name="__rank")
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(
-        *groups,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("t"),
-    ).select(
-        *groups,
-        "n",
-        F.col("t.qi").alias("qi"),
-        (F.floor("t.pos") + 1).cast("long").alias("lo_rank"),
-        (F.ceil("t.pos") + 1).cast("long").alias("hi_rank"),
-        (F.col("t.pos") - F.floor("t.pos")).alias("frac"),
-    )
-    needed = targets.select(*groups, F.explode(F.array("lo_rank", "hi_rank")).alias("__rank")).distinct()
-    picked = _semi_null_safe(ranked, needed, [*groups, "__rank"])
-    tl, lo, hi = targets.alias("tg"), picked.alias("lo"), picked.alias("hi")
-    j = tl.join(lo, _null_safe_on("tg", "lo", groups, [("lo_rank", "__rank")])).join(
-        hi, _null_safe_on("tg", "hi", groups, [("hi_rank", "__rank")])
-    )
-    lo_v, hi_v, frac = F.col("lo.__v"), F.col("hi.__v"), F.col("tg.frac")
-    # Interpolate from the nearer end, which loses less to rounding.
-    q = F.when(frac >= 0.5, hi_v - (hi_v - lo_v) * (1 - frac)).otherwise(lo_v + (hi_v - lo_v) * frac)
-    long = j.select(*[F.col(f"tg.{g}").alias(g) for g in groups], "tg.n", "tg.qi", q.alias("q"))
-    wide = long.groupBy(*groups, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return wide.select(*groups, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
-
-
-def _semi_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    l_ = left.alias("l")
-    r_ = right.alias("r")
-    return l_.join(r_, _null_safe_on("l", "r", cols), "left_semi").select("l.*")
+    vals = stored(vals, "quantile-input")  # read for the bounds and again for the counts
+    upto = F.sum("__rows").over(Window.partitionBy(*groups, "n").orderBy("__v"))
+    ranked = _counts_near_quantiles(vals, probs, groups).withColumn("__upto", upto)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__upto") - F.col("__rows") < rank) & (rank <= F.col("__upto")), F.col("__v")))
+
+    positions = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    ends = [value_at(end(at) + 1).alias(f"{name}_{i}") for i, at in enumerate(positions) for name, end in (("lo", F.floor), ("hi", F.ceil))]
+    found = ranked.groupBy(*groups, "n").agg(*ends)
+
+    def interpolated(i: int) -> Column:
+        # From the nearer end, which loses less to rounding.
+        low, high, part = F.col(f"lo_{i}"), F.col(f"hi_{i}"), positions[i] - F.floor(positions[i])
+        return F.when(part >= 0.5, high - (high - low) * (1 - part)).otherwise(low + (high - low) * part)
+
+    return found.select(*groups, "n", *(interpolated(i).alias(f"q_{i}") for i in range(len(probs))))

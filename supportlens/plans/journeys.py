@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.durations import micros_between, minutes
 from ..operators.facts import ticket_facts
 from ..operators.joins import left_join_nullable_key
-from ..operators.ordering import exact_quantiles
+from ..operators.ordering import exact_quantiles, spread
 from ..sources.tables import stored
 from .base import Tables, job
 
@@ -20,14 +20,15 @@ def ticket_flow_transitions(t: Tables) -> DataFrame:
     """Per issue: which event follows which, how often, and how much of the tickets' time it takes.
 
     Events with the same id are copies and count once, the earliest; events
-    of unknown tickets are left out.  Medians are exact and come from sorted
-    positions, so no group's durations are held in one task.
+    of unknown tickets are left out.  Medians are exact, but no group's
+    durations are held in one task.
     """
     copy = F.row_number().over(Window.partitionBy("ticket_id", "event_id").orderBy("event_time"))
     order = Window.partitionBy("ticket_id").orderBy("event_time", "event_id")
     events = t.support_events.select("ticket_id", "event_id", "event_time", "event_type")
     steps = (
-        events.join(t.support_tickets.select("ticket_id", "issue_type"), "ticket_id")
+        spread(events, events.count(), "ticket_id")
+        .join(t.support_tickets.select("ticket_id", "issue_type"), "ticket_id")
         .withColumn("copy", copy)
         .where("copy = 1 or event_id is null")
         .select(

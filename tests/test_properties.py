@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from supportlens.functions import round_ratio
 from supportlens.operators.adjustments import dedup_adjustments
-from supportlens.operators.ordering import exact_quantiles, with_positions
+from supportlens.operators.ordering import ROWS_PER_TASK, _counts_near_quantiles, exact_quantiles, spread, with_positions
 from supportlens.sources import schema_of
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -90,3 +90,20 @@ def test_dedup_keeps_one_input_row_per_id(spark, rows):
         assert r[6] == (min(dated) if dated else None)
     doubled = dedup_adjustments(df.unionByName(df)).collect()
     assert sorted(map(tuple, doubled), key=repr) == sorted(map(tuple, out), key=repr)
+
+
+def test_quantiles_of_many_values_sort_only_those_near_them(spark):
+    n, probs = 60_000, [0.0, 0.25, 0.5, 0.9, 1.0]
+    value = F.when(F.col("id") % 3 == 0, 7.0).otherwise((F.col("id") * 7919 % n).cast("double"))
+    df = spark.range(n).select(F.lit(None).cast("string").alias("g"), value.alias("v"))
+    assert _counts_near_quantiles(df.withColumnRenamed("v", "__v"), probs, ["g"]).count() < n / 100
+    row = exact_quantiles(df, "v", probs, ["g"]).first()
+    want = np.quantile([7.0 if i % 3 == 0 else i * 7919 % n for i in range(n)], probs)
+    assert (row["g"], row["n"]) == (None, n) and np.allclose([row[f"q_{i}"] for i in range(5)], want, rtol=1e-12)
+
+
+def test_large_inputs_spread_over_more_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(10)
+    assert spread(df, usual * ROWS_PER_TASK, "id") is df
+    assert spread(df, usual * ROWS_PER_TASK + 1, "id").rdd.getNumPartitions() == usual + 1
