@@ -1,6 +1,7 @@
 """Streaming event summary and incremental ticket-mart refresh."""
 
 import tempfile
+from threading import Barrier
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -131,3 +132,23 @@ def test_updated_tickets_and_late_rows_of_an_applied_day(spark):
     assert refresh.apply(full) == 1  # only the day of k3 brings new rows
     assert same(refresh.mart(), marts.mart_ticket_performance(t))
     assert refresh.apply(full) == 0
+
+
+def test_applies_in_line_are_worked_on_together_and_committed_in_order(spark, monkeypatch):
+    t = worked_tables(spark)
+    full, rebuild, both = dated(t), TicketMartRefresh._rebuild, Barrier(2)
+    days = sorted({r[0] for df in full.values() for r in df.select("batch_id").distinct().collect()})
+
+    def meet(self, commit, *rest):
+        if commit.version < 3:
+            both.wait(120)  # breaks unless the first two rebuilds are in work at once
+        return rebuild(self, commit, *rest)
+
+    monkeypatch.setattr(TicketMartRefresh, "_rebuild", meet)
+    state = tempfile.mkdtemp(prefix="refresh-") + "/state"
+    single = [{n: df.where(F.col("batch_id") == day) for n, df in full.items()} for day in days[:2]]
+    refresh = TicketMartRefresh(spark, state, t.trips, t.agents)
+    assert refresh.apply_all([*single, single[0], full]) == [1, 1, 0, len(days) - 2]
+    restarted = TicketMartRefresh(spark, state, t.trips, t.agents)
+    assert restarted._commit().version == 3 and restarted.committed_batches() == set(days)
+    assert same(restarted.mart(), marts.mart_ticket_performance(t))
