@@ -113,6 +113,17 @@ def _first_reached(linked: np.ndarray) -> np.ndarray:
         first = lower
 
 
+def _missing_links(linked: np.ndarray, side: np.ndarray) -> list[tuple[int, int]]:
+    """Links (i, j) that connect what ``linked`` does, beyond those within each of two sides.
+
+    If all rows are on one side, nothing is known yet and its own links are returned.
+    """
+    first = _first_reached(linked)
+    known = np.arange(len(linked)) if side.all() else _first_reached(linked & (side[:, None] == side))
+    roots = np.flatnonzero((known == np.arange(len(linked))) & (first != known))
+    return list(zip(first[roots].tolist(), roots.tolist()))
+
+
 def _similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of the sets are similar enough to which."""
     owner, sizes = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([len(x) for x in sets])
@@ -147,31 +158,34 @@ def _links_in_groups(members: DataFrame, values: DataFrame, similar: Callable[[l
 
     Takes ``members`` (id, group) and ``values`` (id, value).  Groups of more
     than ``block`` members are dealt into blocks, and every two blocks meet.
+    Two blocks return only the links between what each of them leaves apart by
+    itself, so a large group of similar members has about one link for each.
     """
     counts = members.groupBy("group").agg(F.ceil(F.count("*") / block).alias("blocks"))
     dealt = members.join(counts, "group").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     dealt = dealt.select("id", "group", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
     keys = [F.col("group"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    rows = dealt.select("id", *keys).join(values, "id").select("group", "low", "high", "id", "value")
+    rows = dealt.select("id", *keys, (F.col("own") <= F.col("other")).alias("first")).join(values, "id").select("group", "low", "high", "first", "id", "value")
     binary = dict(values.dtypes)["value"] == "binary"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, ids, own, found = None, [], [], []
+        current, ids, sides, own, found = None, [], [], [], []
 
         def close() -> None:
             if len(own) > 1:
-                found.extend((ids[i], ids[j]) for j, i in enumerate(_first_reached(similar(own)).tolist()) if i != j)
+                found.extend((ids[i], ids[j]) for i, j in _missing_links(similar(own), np.array(sides)))
 
         def links() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
             names = zip(*(batch.column(c).to_pylist() for c in ("group", "low", "high")))
-            for key, node, value in zip(names, batch.column("id").to_pylist(), batch.column("value")):
+            for key, node, side, value in zip(names, batch.column("id").to_pylist(), batch.column("first").to_pylist(), batch.column("value")):
                 if key != current:
                     close()
-                    current, ids, own = key, [], []
+                    current, ids, sides, own = key, [], [], []
                 ids.append(node)
+                sides.append(side)
                 own.append(np.frombuffer(value.as_py(), np.uint8) if binary else value.values.to_numpy())
             yield links()
             found.clear()

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from supportlens.llm.decontamination import contaminated, tiles, without_benchmark_passages
-from supportlens.llm.near_duplicates import _full_sets, _unsettled_families, near_duplicates, without_near_duplicates
+from supportlens.llm.near_duplicates import _full_sets, _links_in_groups, _unsettled_families, near_duplicates, without_near_duplicates
 from supportlens.llm.repeated_passages import remove_repeated_passages, with_repeats_cut
+from supportlens.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, component_id string"
 
@@ -62,6 +63,19 @@ def test_buckets_of_unlike_texts_make_no_family(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 0), (40, 0)]
 
 
+def test_blocks_of_a_large_group_return_few_links(spark):
+    members = spark.createDataFrame([(i, 1) for i in range(400)], "id long, group long")
+    values = spark.createDataFrame([(i, [i % 3]) for i in range(400)], "id long, value array<long>")
+
+    def equal(own):
+        return np.concatenate(own)[:, None] == np.concatenate(own)
+
+    links = _links_in_groups(members, values, equal, 20)
+    assert {(r.id, r.component) for r in connected_components(links).collect()} == {(i, i % 3) for i in range(400)}
+    # One for each member and, where two of the 20 blocks meet, one for each kind of value.
+    assert links.count() <= 400 + 3 * 190
+
+
 def test_near_duplicates_of_no_rows_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")
