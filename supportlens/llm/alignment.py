@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from .frames import map_batches, read_table, stored
+from .frames import kept, map_batches, read_table, stored
 
 #: Byte-level tokenizers write bytes that don't print as the characters from U+0100 on, in order.
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -153,15 +153,9 @@ class Aligner:
         return ([], []) if None in found else (words, found)
 
 
-_aligners: dict[int, Aligner] = {}
-
-
 def _aligner(definition: str, model: bytes) -> Aligner:
     """The aligner of this process, with the words it has seen."""
-    key = hash((definition, model))
-    if key not in _aligners:
-        _aligners[key] = Aligner(definition, model)
-    return _aligners[key]
+    return kept(hash((definition, model)), lambda: Aligner(definition, model))
 
 
 _LISTS = pa.list_(pa.int64())

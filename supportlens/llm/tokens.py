@@ -9,6 +9,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from .frames import kept
+
 #: Characters of a text that are split into words at once.
 _SLICE = 1 << 20
 
@@ -84,12 +86,6 @@ class WordTokenizer:
         return np.frombuffer(b"".join(out), np.uint32)
 
 
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
 def word_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of this process for a definition, with the words it has learned."""
-    key = hash(definition)
-    if key not in _tokenizers:
-        _tokenizers[key] = WordTokenizer(definition)
-    return _tokenizers[key]
+    return kept(hash(definition), lambda: WordTokenizer(definition))

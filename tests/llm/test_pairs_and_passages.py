@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from supportlens.llm.decontamination import contaminated, tiles, without_benchmark_passages
+from supportlens.llm.frames import _start, kept
 from supportlens.llm.near_duplicates import _full_sets, _links_in_groups, _unsettled_families, near_duplicates, without_near_duplicates
 from supportlens.llm.repeated_passages import remove_repeated_passages, with_repeats_cut
 from supportlens.operators.components import connected_components
@@ -76,6 +77,15 @@ def test_blocks_of_a_large_group_return_few_links(spark):
     assert links.count() <= 400 + 3 * 190
 
 
+def test_what_a_process_keeps_goes_when_it_starts_another_function():
+    _start("one")
+    first = kept("words", dict)
+    _start("one")
+    assert kept("words", dict) is first
+    _start("two")
+    assert kept("words", dict) is not first
+
+
 def test_near_duplicates_of_no_rows_and_of_rows_without_id(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     df = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c")], "doc_id long, text string")
