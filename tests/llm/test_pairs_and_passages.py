@@ -9,7 +9,7 @@ import pytest
 from supportlens.llm.decontamination import contaminated, tiles, without_benchmark_passages
 from supportlens.llm.frames import _start, kept
 from supportlens.llm.near_duplicates import _full_sets, _links_in_groups, _unsettled_families, near_duplicates, without_near_duplicates
-from supportlens.llm.repeated_passages import remove_repeated_passages, with_repeats_cut
+from supportlens.llm.repeated_passages import documents_without_repeats, remove_repeated_passages, with_repeats_cut
 from supportlens.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, component_id string"
@@ -123,6 +123,12 @@ def test_repeated_bytes_equal_brute_force(spark, large_group):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
 
 
+def test_texts_without_repeats_can_be_read(spark, tmp_path):
+    df = frame(spark, ["one " + "é" * 300, "two " + "é" * 300, "stays é", None])
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.text) for r in documents_without_repeats(spark, str(tmp_path)).collect()} == {(0, "one"), (1, "two"), (2, "stays é"), (3, "")}
+
+
 def test_cut_texts_keep_their_columns(spark):
     df = frame(spark, ["é" * 300, "é" * 300, "stays", None])
     out = with_repeats_cut(spark, df, "")
